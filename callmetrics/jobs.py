@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import reshape
-from .plans import dashboard, publish, quality, reports
+from .plans import dashboard, measures, publish, quality, reports
 from .plans.model import clean_lines, daily_model, national_model, provider_dimension, weekly_model
 from .session import output_root
 from .sources.tables import read_daily_returns, read_provider_lookup, read_region_lookup, read_sheet_cells
@@ -328,36 +328,15 @@ def slice_star(spark, source_dir):
 # --- calendar measures ----------------------------------------------------------------------
 
 
-def _code_weeks(weekly: DataFrame) -> DataFrame:
-    return weekly.groupBy("contract_code", "week_ending").agg(F.sum("calls_received").alias("calls_received"))
-
-
 def calendar_change_pct(spark, source_dir):
     """Change in calls per provider against exactly seven days earlier."""
-    from .functions import safe_pct
-    from .operators.windows import calendar_previous
-
-    weeks = _code_weeks(Inputs(spark, source_dir).weekly)
-    prev = calendar_previous("calls_received", "week_ending", ["contract_code"], 7)
-    with_prev = weeks.withColumn("prev_calls", prev)
-    return with_prev.select(
-        "contract_code", "week_ending", "calls_received", "prev_calls",
-        safe_pct(F.col("calls_received") - F.col("prev_calls"), "prev_calls").alias("wow_change_pct"),
-    )
+    return measures.calendar_change_pct(Inputs(spark, source_dir).weekly)
 
 
 def calendar_rolling_mean(spark, source_dir):
     """Mean weekly calls per provider over the weeks present in the 28 days
     ending on each week."""
-    from .operators.windows import calendar_window
-
-    weeks = _code_weeks(Inputs(spark, source_dir).weekly)
-    w = calendar_window("week_ending", ["contract_code"], -27, 0)
-    return weeks.select(
-        "contract_code", "week_ending", "calls_received",
-        F.count(F.lit(1)).over(w).alias("weeks_in_window"),
-        F.avg("calls_received").over(w).alias("rolling_28d_avg_calls"),
-    )
+    return measures.calendar_rolling_mean(Inputs(spark, source_dir).weekly)
 
 
 # --- data quality -----------------------------------------------------------------------------
