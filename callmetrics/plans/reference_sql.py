@@ -87,6 +87,10 @@ _MODEL = (
     "nat AS (SELECT * FROM national WHERE calls_received > 0)\n"
 )
 
+# The cleaning and model as common table expressions, for statements
+# composed elsewhere.
+MODEL_CTES = _MODEL
+
 _WEEKLY_COLS = "week_ending, region_code, contract_code, contract_name, " + ", ".join(_COUNTS7) + ", pct_answered_60s, pct_abandoned, meets_60s_target"
 _NATIONAL_COLS = "week_ending, " + ", ".join(_COUNTS7) + ", pct_answered_60s, pct_abandoned, meets_60s_target"
 
