@@ -17,9 +17,15 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
-    rows = df.limit(max_rows + 1).count()
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound_by: DataFrame | None = None
+) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+    For a table derived from a dimension by filtering, projecting or
+    grouping, pass the dimension as ``bound_by``: its row count bounds the
+    derived table's, and counting it stops after ``max_rows + 1`` rows of the
+    scan instead of running the derivation."""
+    rows = (bound_by if bound_by is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
 
 
@@ -41,15 +47,15 @@ def lookup_last(fact: DataFrame, dim: DataFrame, key: str, value: str, order: Co
     """Attach ``value`` from the last ``dim`` row of each ``key`` to every fact
     row. Rows never multiply or vanish; a miss is null."""
     table = latest_per_key(dim, key, value, order)
-    return fact.join(broadcast_if_small(table), key, "left")
+    return fact.join(broadcast_if_small(table, bound_by=dim), key, "left")
 
 
 def semi_join(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Fact rows whose ``key`` appears in ``dim``; each fact row at most once,
     however many dimension rows match."""
-    return fact.join(broadcast_if_small(dim.select(key).distinct()), key, "left_semi")
+    return fact.join(broadcast_if_small(dim.select(key).distinct(), bound_by=dim), key, "left_semi")
 
 
 def anti_join(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Fact rows whose ``key`` appears nowhere in ``dim``."""
-    return fact.join(broadcast_if_small(dim.select(key).distinct()), key, "left_anti")
+    return fact.join(broadcast_if_small(dim.select(key).distinct(), bound_by=dim), key, "left_anti")

@@ -320,7 +320,9 @@ def slice_star(weekly: DataFrame, provider_lookup: DataFrame, predicate) -> Data
     """Weekly rows whose provider code has at least one provider-list row
     satisfying ``predicate``; each row at most once."""
     chosen = provider_lookup.filter(F.coalesce(predicate, F.lit(False))).select("contract_code").distinct()
-    return weekly.join(broadcast_if_small(chosen), "contract_code", "left_semi").select(*weekly.columns)
+    return weekly.join(broadcast_if_small(chosen, bound_by=provider_lookup), "contract_code", "left_semi").select(
+        *weekly.columns
+    )
 
 
 def formatted_exception_table(detail: DataFrame) -> DataFrame:

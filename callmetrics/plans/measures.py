@@ -58,7 +58,7 @@ def evaluate_measures(
     facts = weekly if fact_filter is None else weekly.filter(fact_filter)
     if providers is not None and provider_filter is not None:
         chosen = providers.filter(F.coalesce(provider_filter, F.lit(False))).select("contract_code").distinct()
-        facts = facts.join(broadcast_if_small(chosen), "contract_code", "left_semi")
+        facts = facts.join(broadcast_if_small(chosen, bound_by=providers), "contract_code", "left_semi")
     chosen_measures = dict(measures or standard_measures())
     aggs = [expr.alias(name) for name, expr in chosen_measures.items()]
     grouped = facts.groupBy(*dims).agg(*aggs) if dims else facts.agg(*aggs)

@@ -122,7 +122,7 @@ def decode_region(df: DataFrame, regions: DataFrame, text_col: str = "region_cod
     """Add ``decoded_region_code`` and ``decoded_region_name`` for the region
     text in ``text_col``: an exact code match, else an exact name match, else
     null. Rows never multiply."""
-    matcher = broadcast_if_small(region_matcher(regions))
+    matcher = broadcast_if_small(region_matcher(regions), bound_by=regions)
     return df.join(matcher, df[text_col] == matcher["region_text"], "left").drop("region_text")
 
 

@@ -9,7 +9,7 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import ALL_COUNTS
@@ -36,16 +36,35 @@ def provider_name_changes(lines: DataFrame) -> DataFrame:
     )
 
 
+def _changes(value: Column, window) -> Column:
+    """1 on the first row of a sorted group and wherever ``value`` differs
+    from the previous row (nulls compare equal), else 0."""
+    prev = F.lag(value).over(window)
+    first = F.row_number().over(window) == 1
+    return F.when(first | ~value.eqNullSafe(prev), F.lit(1)).otherwise(F.lit(0))
+
+
 def duplicate_lines_report(returns: DataFrame) -> DataFrame:
     """Line ids loaded more than once: copies, distinct full versions (nulls
-    equal), first and last load time and distinct source files."""
+    equal), first and last load time and distinct source files. One shuffle
+    by ``line_id`` serves everything: distinct versions and files are
+    counted by comparing neighbours in each id's sorted rows, so no row is
+    expanded per distinct count."""
     version = F.struct(*[F.col(c) for c in returns.columns])
-    agg = returns.groupBy("line_id").agg(
+    by_version = Window.partitionBy("line_id").orderBy(*[F.col(c).asc_nulls_first() for c in returns.columns])
+    by_file = Window.partitionBy("line_id").orderBy(F.col("source_file").asc_nulls_first())
+    flagged = returns.select(
+        "line_id",
+        "submitted_at",
+        _changes(version, by_version).alias("new_version"),
+        F.when(F.col("source_file").isNull(), F.lit(0)).otherwise(_changes(F.col("source_file"), by_file)).alias("new_file"),
+    )
+    agg = flagged.groupBy("line_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(version).alias("distinct_versions"),
+        F.sum("new_version").cast("long").alias("distinct_versions"),
         F.min("submitted_at").alias("first_loaded"),
         F.max("submitted_at").alias("last_loaded"),
-        F.count_distinct("source_file").alias("source_files"),
+        F.sum("new_file").cast("long").alias("source_files"),
     )
     return agg.filter(F.col("copies") > 1)
 
@@ -117,15 +136,12 @@ def region_label_conflicts(lines: DataFrame, regions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("contract_code").alias("providers"),
     )
-    regions_b = broadcast_if_small(regions.select("region_code", "region_name"))
-    not_codes = texts.join(regions_b, texts["region_text"] == regions_b["region_code"], "left_anti")
-    by_name = regions_b.select(F.col("region_name").alias("t1"), F.col("region_code").alias("by_name"))
-    by_code = regions_b.select(F.lower("region_code").alias("t2"), F.col("region_code").alias("by_code"))
-    by_code = by_code.groupBy("t2").agg(F.min("by_code").alias("by_code"))
-    by_name = by_name.groupBy("t1").agg(F.min("by_name").alias("by_name"))
-    out = not_codes.join(F.broadcast(by_name), not_codes["region_text"] == F.col("t1"), "left").join(
-        F.broadcast(by_code), F.lower(not_codes["region_text"]) == F.col("t2"), "left"
-    )
+    codes = broadcast_if_small(regions.select("region_code"), bound_by=regions)
+    not_codes = texts.join(codes, texts["region_text"] == codes["region_code"], "left_anti")
+    by_name = regions.groupBy(F.col("region_name").alias("t1")).agg(F.min("region_code").alias("by_name"))
+    by_code = regions.groupBy(F.lower("region_code").alias("t2")).agg(F.min("region_code").alias("by_code"))
+    out = not_codes.join(broadcast_if_small(by_name, bound_by=regions), not_codes["region_text"] == F.col("t1"), "left")
+    out = out.join(broadcast_if_small(by_code, bound_by=regions), F.lower(out["region_text"]) == F.col("t2"), "left")
     return out.select(
         "region_text", F.coalesce("by_name", "by_code").alias("decoded_code"), "lines", "providers"
     ).orderBy("region_text")
@@ -249,7 +265,10 @@ def approx_providers_per_region_week(lines: DataFrame, rsd: float = 0.02, exact_
         F.count(F.lit(1)).alias("lines"),
     )
     small = est.filter(F.col("approx_providers") < exact_below).select(*keys)
-    small_lines = lines.join(broadcast_if_small(small), keys, "left_semi")
+    # The small groups are known only once the estimate has run, so the join
+    # strategy is left to adaptive execution, which broadcasts them from
+    # their measured size.
+    small_lines = lines.join(small, keys, "left_semi")
     exact = small_lines.groupBy(*keys, "contract_code").agg(F.count(F.lit(1)).alias("n")).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("exact_providers")
     )
