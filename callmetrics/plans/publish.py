@@ -224,3 +224,20 @@ def refresh_from_workbooks(
     for row in counts.collect():
         report(f"{row['table_name']}: {row['row_count']} rows")
     return spark.table("daily_metrics").select(*WORKBOOK_DAILY_COLUMNS)
+
+
+def refresh_from_workbook_files(
+    spark: SparkSession,
+    path: str,
+    regions: DataFrame,
+    root: str,
+    layout: SheetLayout = DEFAULT_LAYOUT,
+    report=print,
+) -> DataFrame:
+    """Full refresh straight from .xlsx files under ``path``: only the four
+    metric sheets are decoded, on the executors, then refreshed as above."""
+    from ..sources.workbooks import scan_workbooks
+
+    sheets = list(layout.single_metric_sheets) + [layout.banded_sheet]
+    cells = scan_workbooks(spark, path, sheets)
+    return refresh_from_workbooks(spark, cells, regions, root, layout, report)
