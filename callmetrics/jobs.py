@@ -93,14 +93,14 @@ def build_national_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the five model tables, register them for SQL and count rows."""
     i = Inputs(spark, source_dir)
-    model = publish.model_from_returns(i.returns, i.regions)
-    return publish.publish_tables(spark, model, i.root())
+    model = publish.publish_returns_model(spark, i.returns, i.regions, i.root())
+    return publish.publish_tables(spark, model, i.root(), written=True)
 
 
 def export_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the five model tables as headed CSV folders."""
     i = Inputs(spark, source_dir)
-    model = publish.model_from_returns(i.returns, i.regions)
+    model = publish.publish_returns_model(spark, i.returns, i.regions, i.root())
     return publish.export_tables(spark, model.tables(), i.root("csv"))
 
 
@@ -339,6 +339,25 @@ def calendar_rolling_mean(spark, source_dir):
     return measures.calendar_rolling_mean(Inputs(spark, source_dir).weekly)
 
 
+def measures_by_region_week(spark, source_dir):
+    """Unrounded measures per week and region name (the provider list's entry
+    stored last), over provider weeks with calls."""
+    i = Inputs(spark, source_dir)
+    weekly = dashboard.drop_empty_periods(dashboard.region_names_last(i.weekly, i.lookup_ordered))
+    return measures.evaluate_measures(weekly, ["week_ending", "region_name"])
+
+
+# Weeks shown by the demand matrix.
+DEMAND_MATRIX_WEEKS = 12
+
+
+def demand_matrix(spark, source_dir):
+    """Calls received per provider name in each of the twelve most recent
+    weeks with calls."""
+    i = Inputs(spark, source_dir)
+    return measures.demand_matrix(i.weekly, measures.latest_weeks(i.national, DEMAND_MATRIX_WEEKS))
+
+
 # --- data quality -----------------------------------------------------------------------------
 
 

@@ -102,6 +102,21 @@ def calendar_rolling_mean(weekly: DataFrame, days: int = 28) -> DataFrame:
 
 def demand_matrix(weekly: DataFrame, weeks: Sequence, row_key: str = "contract_name") -> DataFrame:
     """Provider by week matrix of calls received for a chosen, bounded list of
-    weeks (one column per week)."""
-    picked = weekly.filter(F.col("week_ending").isin(list(weeks)))
-    return picked.groupBy(row_key).pivot("week_ending", list(weeks)).agg(F.sum("calls_received"))
+    weeks, oldest first: columns ``week_1`` .. ``week_n`` (null where the
+    provider has no row that week), with ``first_week`` naming the week of
+    ``week_1``."""
+    weeks = sorted(weeks)
+    picked = weekly.filter(F.col("week_ending").isin(weeks))
+    wide = picked.groupBy(row_key).pivot("week_ending", weeks).agg(F.sum("calls_received"))
+    first = F.lit(weeks[0]) if weeks else F.lit(None).cast("date")
+    return wide.select(
+        row_key,
+        first.alias("first_week"),
+        *[F.col(f"`{w}`").cast("long").alias(f"week_{i + 1}") for i, w in enumerate(weeks)],
+    )
+
+
+def latest_weeks(national: DataFrame, n: int = 12) -> list:
+    """The ``n`` most recent weeks with calls; a short list by construction."""
+    rows = national.filter(F.col("calls_received") > 0).orderBy(F.desc("week_ending")).limit(n).collect()
+    return [r["week_ending"] for r in rows]

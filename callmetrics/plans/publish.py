@@ -99,11 +99,26 @@ def write_model_table(spark: SparkSession, root: str, name: str, df: DataFrame)
     return read_written(spark, path, TABLE_SCHEMAS[name], TABLE_COLUMNS[name])
 
 
-def publish_tables(spark: SparkSession, model: Model, root: str) -> DataFrame:
-    """Replace the five tables under ``root``, register each by name for SQL,
-    and return one row per table with its row count after publishing."""
+def publish_returns_model(spark: SparkSession, returns: DataFrame, regions: DataFrame, root: str) -> Model:
+    """Build and replace the five tables from return lines, reading the raw
+    lines once: the daily table is written first, and the weekly, national
+    and provider tables are derived from the written daily table, which is
+    far smaller than the lines (a week's sums over days equal its sums over
+    lines). Returns the published tables."""
+    daily = write_model_table(spark, root, "daily_metrics", daily_model(clean_lines(returns)))
+    weekly = write_model_table(spark, root, "weekly_metrics", weekly_model(daily))
+    national = write_model_table(spark, root, "national_weekly", national_model(weekly))
+    providers = write_model_table(spark, root, "providers", provider_dimension(weekly, regions))
+    region_table = write_model_table(spark, root, "regions", regions.select("region_code", "region_name"))
+    return Model(daily, weekly, national, providers, region_table)
+
+
+def publish_tables(spark: SparkSession, model: Model, root: str, written: bool = False) -> DataFrame:
+    """Replace the five tables under ``root`` (unless ``written`` says they
+    already are), register each by name for SQL, and return one row per table
+    with its row count after publishing."""
     for name, df in model.tables().items():
-        register(spark, name, write_model_table(spark, root, name, df))
+        register(spark, name, df if written else write_model_table(spark, root, name, df))
     rows = [
         spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
@@ -124,7 +139,7 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str)
         path = table_folder(root, name)
         cols = TABLE_COLUMNS.get(name, df.columns)
         export_csv(df.select(*cols), path)
-        back = spark.read.option("header", True).csv(path)
+        back = spark.read.option("header", True).option("multiLine", True).csv(path)
         rows.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
     out = rows[0]
     for r in rows[1:]:

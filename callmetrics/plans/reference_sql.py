@@ -599,6 +599,45 @@ WORKBOOK_OVERLAP_REPORT_SQL = _CELLS + (
     "GROUP BY ALL HAVING count(DISTINCT file) >= 2"
 )
 
+WORKBOOK_LAYOUT_ISSUES_SQL = (
+    "WITH cells AS (SELECT *, coalesce(text, CAST(number AS VARCHAR), CAST(date AS VARCHAR)) AS as_text FROM sheet_cells "
+    "WHERE sheet IN ('Calls Received', 'Calls Abandoned', 'Triaged Calls', 'Calls Answered in 60s')),\n"
+    "hdr AS (SELECT file, sheet, col, kind AS hkind FROM cells WHERE row = 13),\n"
+    "codes AS (SELECT file, sheet, row, coalesce(" + _trim("max(CASE WHEN col = 2 THEN as_text END)") + ", '') AS code "
+    "FROM cells WHERE row >= 16 GROUP BY ALL),\n"
+    "body AS (SELECT c.* FROM cells c JOIN hdr h USING (file, sheet, col) JOIN codes k USING (file, sheet, row) "
+    "WHERE c.row >= 16 AND c.col >= 5 AND h.hkind = 'date' AND k.code <> '')\n"
+    "SELECT s.file, s.sheet, "
+    "CAST((SELECT count(*) FROM cells c WHERE c.file = s.file AND c.sheet = s.sheet AND row = 13 AND col >= 5 AND kind = 'date') AS BIGINT) AS date_columns, "
+    "CAST((SELECT count(*) FROM cells c WHERE c.file = s.file AND c.sheet = s.sheet AND row = 13 AND col >= 5 AND kind = 'text') AS BIGINT) AS text_header_columns, "
+    "CAST((SELECT count(*) FROM codes k WHERE k.file = s.file AND k.sheet = s.sheet AND code <> '') AS BIGINT) AS provider_rows, "
+    "CAST((SELECT count(*) FROM codes k WHERE k.file = s.file AND k.sheet = s.sheet AND code = '') AS BIGINT) AS blank_code_rows, "
+    "CAST((SELECT count(*) FROM body b WHERE b.file = s.file AND b.sheet = s.sheet AND (kind = 'text' OR "
+    "(number IS NOT NULL AND (isnan(number) OR number < 0)))) AS BIGINT) AS rejected_cells, "
+    "CAST((SELECT count(*) FROM body b WHERE b.file = s.file AND b.sheet = s.sheet AND kind IN ('number', 'bool') "
+    "AND number IS NOT NULL AND NOT isnan(number) AND number >= 0 AND number <> floor(number)) AS BIGINT) AS fractional_cells "
+    "FROM (SELECT DISTINCT file, sheet FROM cells) s"
+)
+
+MEASURES_BY_REGION_WEEK_SQL = _MODEL + (
+    "SELECT week_ending, region_name, rec AS calls_received, ans AS calls_answered, a60 AS calls_answered_60s, "
+    "ab AS calls_abandoned, rate AS pct_answered_60s, ab::DOUBLE / nullif(ab + ans, 0) * 100 AS pct_abandoned, "
+    "CASE WHEN rate >= 95 THEN 'Meets Target' ELSE 'Below Target' END AS target_status, rate - 95 AS gap_to_target, "
+    "CASE WHEN rate IS NULL THEN 'Red' WHEN rate >= 95 THEN 'Green' WHEN rate >= 88 THEN 'Amber' ELSE 'Red' END AS rag_60s "
+    "FROM (SELECT *, a60::DOUBLE / nullif(ans, 0) * 100 AS rate FROM (SELECT week_ending, region_name, "
+    "CAST(sum(calls_received) AS BIGINT) AS rec, CAST(sum(calls_answered) AS BIGINT) AS ans, "
+    "CAST(sum(calls_answered_60s) AS BIGINT) AS a60, CAST(sum(calls_abandoned) AS BIGINT) AS ab "
+    "FROM wk_all WHERE calls_received > 0 GROUP BY ALL))"
+)
+
+DEMAND_MATRIX_SQL = _MODEL.rstrip("\n") + ",\n" + (
+    "recent AS (SELECT week_ending, row_number() OVER (ORDER BY week_ending) AS k FROM "
+    "(SELECT week_ending FROM nat ORDER BY week_ending DESC LIMIT 12))\n"
+    "SELECT w.contract_name, (SELECT min(week_ending) FROM recent) AS first_week, "
+    + ", ".join(f"CAST(sum(w.calls_received) FILTER (WHERE r.k = {k}) AS BIGINT) AS week_{k}" for k in range(1, 13))
+    + " FROM weekly w JOIN recent r USING (week_ending) GROUP BY w.contract_name"
+)
+
 ORACLE_SQL: dict[str, str] = {
     "build_daily_model": BUILD_DAILY_MODEL_SQL,
     "build_weekly_model": BUILD_WEEKLY_MODEL_SQL,
@@ -663,4 +702,7 @@ ORACLE_SQL: dict[str, str] = {
     "pivot_metrics": PIVOT_METRICS_SQL,
     "refresh_model_from_workbooks": REFRESH_MODEL_FROM_WORKBOOKS_SQL,
     "workbook_overlap_report": WORKBOOK_OVERLAP_REPORT_SQL,
+    "workbook_layout_issues": WORKBOOK_LAYOUT_ISSUES_SQL,
+    "measures_by_region_week": MEASURES_BY_REGION_WEEK_SQL,
+    "demand_matrix": DEMAND_MATRIX_SQL,
 }

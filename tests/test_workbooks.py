@@ -70,6 +70,8 @@ def test_refresh_fails_without_workbooks(spark, scratch):
 
     from callmetrics.plans.publish import refresh_from_workbooks
 
-    empty = spark.createDataFrame([], read_sheet_cells.__globals__["SHEET_CELLS_SCHEMA"])
+    from callmetrics.sources.tables import SHEET_CELLS_SCHEMA
+
+    empty = spark.createDataFrame([], SHEET_CELLS_SCHEMA)
     with pytest.raises(FileNotFoundError):
         refresh_from_workbooks(spark, empty, empty.select("sheet", "file"), scratch)
