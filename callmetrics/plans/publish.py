@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from ..config import CALL_COUNTS, DAILY_KEYS, DEFAULT_LAYOUT, SheetLayout
 from ..functions import week_ending
-from ..operators.reshape import pivot_metrics, unpivot_banded_sheet, unpivot_sheet
+from ..operators.reshape import pivot_metrics, workbook_observations
 from ..sources.sinks import export_csv, read_written, register, table_folder, write_table
 from .model import (
     DAILY_COLUMNS,
@@ -193,7 +193,10 @@ def workbook_daily(cells: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> Da
     """The daily provider table from decoded workbooks: observations of all
     four metric sheets summed per day and provider (revised copies of a
     workbook add up), with the week and stored KPIs."""
-    obs = unpivot_sheet(cells, layout).unionByName(unpivot_banded_sheet(cells, layout))
+    return daily_from_observations(workbook_observations(cells, layout))
+
+
+def daily_from_observations(obs: DataFrame) -> DataFrame:
     wide = pivot_metrics(obs)
     return add_kpis(wide.withColumn("week_ending", week_ending("date"))).select(*WORKBOOK_DAILY_COLUMNS)
 
@@ -225,20 +228,31 @@ def refresh_from_workbooks(
 ) -> DataFrame:
     """Full refresh from decoded workbooks: fail when no metric sheet is
     present, replace all five tables under ``root``, report observations per
-    sheet and the table sizes, and return the daily table."""
+    sheet and the table sizes, and return the daily table.
+
+    The cells are reshaped once: the observations are checkpointed to the
+    shared folder and feed both the daily table and the per-sheet report;
+    the weekly, national and provider tables are derived from the written
+    daily table."""
     sheets = list(layout.single_metric_sheets) + [layout.banded_sheet]
-    metric_cells = cells.filter(F.col("sheet").isin(sheets))
-    if metric_cells.limit(1).count() == 0:
+    if cells.filter(F.col("sheet").isin(sheets)).limit(1).count() == 0:
         raise FileNotFoundError("no workbook with a metric sheet was found")
-    model = model_from_workbooks(cells, regions, layout)
-    counts = publish_tables(spark, model, root)
-    obs = unpivot_sheet(cells, layout).unionByName(unpivot_banded_sheet(cells, layout))
+    obs = workbook_observations(cells, layout).checkpoint()
+    no_outcomes = {"referred_ambulance": F.lit(None).cast("long"), "recommended_etc": F.lit(None).cast("long")}
+    daily = write_model_table(
+        spark, root, "daily_metrics", add_kpis(daily_from_observations(obs).withColumns(no_outcomes))
+    )
+    weekly = write_model_table(spark, root, "weekly_metrics", weekly_model(daily))
+    national = write_model_table(spark, root, "national_weekly", national_model(weekly))
+    providers = write_model_table(spark, root, "providers", provider_dimension(weekly, regions))
+    region_table = write_model_table(spark, root, "regions", regions.select("region_code", "region_name"))
+    counts = publish_tables(spark, Model(daily, weekly, national, providers, region_table), root, written=True)
     per_sheet = obs.groupBy("sheet").agg(F.count(F.lit(1)).alias("observations")).orderBy("sheet")
     for row in per_sheet.collect():
         report(f"{row['sheet']}: {row['observations']} observations")
     for row in counts.collect():
         report(f"{row['table_name']}: {row['row_count']} rows")
-    return spark.table("daily_metrics").select(*WORKBOOK_DAILY_COLUMNS)
+    return daily.select(*WORKBOOK_DAILY_COLUMNS)
 
 
 def refresh_from_workbook_files(
