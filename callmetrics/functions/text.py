@@ -11,13 +11,25 @@ from .rates import ColumnOrName, col_
 # plain trim() would leave tabs).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
+# The characters with the Unicode White_Space property, which (?U)\s matches.
+WHITE_SPACE = (
+    "\t\n\u000b\f\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Shown in place of a missing value in display tables (an em dash).
 MISSING_LABEL = "—"
 
 
 def strip_space(value: ColumnOrName) -> Column:
-    """Remove surrounding Unicode white space; null stays null."""
-    return F.regexp_replace(col_(value).cast("string"), _EDGE_SPACE, "")
+    """Remove surrounding Unicode white space; null stays null. The regular
+    expression runs only on values whose first or last character is white
+    space, which most are not."""
+    text = col_(value).cast("string")
+    spaces = list(WHITE_SPACE)
+    at_edge = F.substring(text, 1, 1).isin(spaces) | F.substring(text, -1, 1).isin(spaces)
+    return F.when(at_edge, F.regexp_replace(text, _EDGE_SPACE, "")).otherwise(text)
 
 
 def clean_label(value: ColumnOrName) -> Column:

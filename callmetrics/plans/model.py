@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import ALL_COUNTS, CALL_COUNTS, DAILY_KEYS, OUTCOME_COUNTS, PROVIDER_KEYS, WEEKLY_KEYS
@@ -36,8 +36,15 @@ def valid_count(value: Column) -> Column:
 
 def dedupe_lines(returns: DataFrame) -> DataFrame:
     """Each ``line_id`` once. Reloaded copies carry identical values, so any
-    copy may stand for the line."""
-    return returns.dropDuplicates(["line_id"])
+    copy may stand for the line. In batch the first row per id is kept with
+    a ``row_number`` window, which Spark also applies inside each task before
+    the shuffle (a partial window group limit), so copies loaded into the
+    same file never cross the network; a stream uses stateful
+    ``dropDuplicates``."""
+    if returns.isStreaming:
+        return returns.dropDuplicates(["line_id"])
+    first = F.row_number().over(Window.partitionBy("line_id").orderBy("line_id"))
+    return returns.withColumn("__copy", first).filter(F.col("__copy") == 1).drop("__copy")
 
 
 def clean_lines(returns: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
