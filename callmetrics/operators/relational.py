@@ -53,6 +53,18 @@ def pooled_rates(df: DataFrame, keys: Sequence[str] = (), rates: Mapping[str, tu
     return agg.select(*keys, *[safe_pct(n, d).alias(name) for name, (n, d) in rates.items()])
 
 
+def summary_stats(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Minimum, maximum and unweighted mean of each column, nulls skipped."""
+    aggs = [f(c).alias(f"{name}_{c}") for c in columns for name, f in (("min", F.min), ("max", F.max), ("avg", F.avg))]
+    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+
+
+def distinct_counts(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Exact distinct non-null values of each column."""
+    aggs = [F.count_distinct(c).alias(f"distinct_{c}") for c in columns]
+    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+
+
 def filter_groups(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column], predicate: Column) -> DataFrame:
     """Aggregate by ``keys`` and keep the groups satisfying ``predicate``,
     which may refer to the aggregates' names (SQL's HAVING)."""

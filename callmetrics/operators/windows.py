@@ -35,6 +35,19 @@ def period_change(value: str, order: Sequence[str], keys: Sequence[str] = ()) ->
     return F.col(value) - previous_value(value, order, keys)
 
 
+def period_change_pct(value: str, order: Sequence[str], keys: Sequence[str] = ()) -> Column:
+    """Unrounded percent change from the previous row; null on the first row
+    or when the previous value is 0."""
+    prev = previous_value(value, order, keys)
+    return F.try_divide((F.col(value) - prev).cast("double") * F.lit(100.0), prev.cast("double"))
+
+
+def rolling_mean(value: str, order: Sequence[str], keys: Sequence[str] = (), n: int = 4) -> Column:
+    """Mean of this row and up to ``n - 1`` rows before it; nulls take a slot
+    but are skipped."""
+    return F.avg(value).over(trailing_rows(order, keys, n))
+
+
 def day_number(date: str) -> Column:
     return F.unix_date(F.col(date))
 

@@ -27,7 +27,7 @@ from ..functions import (
 )
 from ..operators.aggregates import attach_one_row
 from ..operators.joins import broadcast_if_small, lookup_last
-from ..operators.windows import previous_value, trailing_rows
+from ..operators.windows import period_change_pct, trailing_rows
 
 TARGET = DEFAULT_TARGETS.answer_60s
 
@@ -248,7 +248,6 @@ def smoothed_trend(nat: DataFrame) -> DataFrame:
     rate = pct_half_even("calls_answered_60s", "calls_answered")
     base = drop_empty_periods(nat).select("week_ending", "calls_received", rate.alias("pct_answered_60s"))
     w4 = trailing_rows(["week_ending"])
-    prev = previous_value("calls_received", ["week_ending"])
     return base.select(
         "week_ending",
         "calls_received",
@@ -257,7 +256,7 @@ def smoothed_trend(nat: DataFrame) -> DataFrame:
             "rolling_4wk_pct_60s"
         ),
         mean_half_even(F.sum("calls_received").over(w4), F.count(F.lit(1)).over(w4)).alias("rolling_4wk_calls"),
-        safe_pct(F.col("calls_received") - prev, prev).alias("wow_change_pct"),
+        period_change_pct("calls_received", ["week_ending"]).alias("wow_change_pct"),
     ).orderBy("week_ending")
 
 

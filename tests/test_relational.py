@@ -54,3 +54,29 @@ def test_report_table_and_region_dimension(spark):
     assert (table[0]["provider"], table[0]["calls"]) == ("P2", "11,000")
     regions = region_dimension(spark, {"RG02": "North Coast", "RG01": "Capital"}).collect()
     assert [tuple(r) for r in regions] == [("RG01", "Capital"), ("RG02", "North Coast")]
+
+
+def test_summary_and_distinct_counts(spark):
+    from callmetrics.operators.relational import distinct_counts, summary_stats
+
+    weekly = weekly_df(spark, WEEKS)
+    stats = summary_stats(weekly, [], ["pct_answered_60s"]).first()
+    assert (stats["min_pct_answered_60s"], stats["max_pct_answered_60s"]) == (81.2, 95.0)
+    counts = distinct_counts(weekly, [], ["contract_code", "week_ending"]).first()
+    assert (counts["distinct_contract_code"], counts["distinct_week_ending"]) == (3, 2)
+
+
+def test_measures_at_any_grain_under_a_selection(spark):
+    from builders import providers_df
+    from callmetrics.plans.measures import evaluate_measures
+
+    weekly = weekly_df(spark, WEEKS)
+    providers = providers_df(spark, [("P1", "a", "RG01", "Capital"), ("P2", "b", "RG02", "North Coast"),
+                                     ("P2", "b", "RG02", "North Coast")])
+    total = evaluate_measures(weekly).first()
+    assert total["calls_received"] == 11310
+    chosen = evaluate_measures(weekly, ["contract_code"], providers=providers,
+                               provider_filter=F.col("region_name") == "North Coast").collect()
+    assert [(r["contract_code"], r["calls_received"], r["target_status"]) for r in chosen] == [
+        ("P2", 11100, "Below Target")
+    ]
