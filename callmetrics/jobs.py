@@ -2,9 +2,12 @@
 tables (``daily_returns``, ``sheet_cells``, ``provider_lookup`` and
 ``region_lookup`` as Parquet) and returns the job's result as a DataFrame.
 
-Every job reads the whole input tables and builds what it needs from them;
-jobs that publish tables write them under the shared folder named by
-``spark.checkpoint.dir`` (see ``callmetrics.session``).
+Every job reads the whole input tables and builds what it needs from them.
+Reports over provider weeks or national weeks read those tables from the
+model store (``plans.store``), which builds them from the return lines once
+per version of the input; jobs that publish tables write them under the
+shared folder named by ``spark.checkpoint.dir`` (see
+``callmetrics.session``).
 """
 
 from __future__ import annotations
@@ -18,16 +21,25 @@ from pyspark.sql import functions as F
 from .operators import reshape
 from .plans import dashboard, measures, publish, quality, reports
 from .plans.model import clean_lines, daily_model, national_model, provider_dimension, weekly_model
+from .plans.store import ModelStore
 from .session import output_root
 from .sources.tables import read_daily_returns, read_provider_lookup, read_region_lookup, read_sheet_cells
 
 
 class Inputs:
-    """Lazily built inputs and model tables for one source folder."""
+    """Lazily built inputs and model tables for one source folder. With
+    ``use_store`` the weekly and national tables come from the model store;
+    without it they are aggregated from the return lines in the job's own
+    plan."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, use_store: bool = True):
         self.spark = spark
         self.source_dir = source_dir
+        self.use_store = use_store
+
+    @cached_property
+    def store(self) -> ModelStore:
+        return ModelStore(self.spark, self.source_dir)
 
     @cached_property
     def returns(self) -> DataFrame:
@@ -55,11 +67,11 @@ class Inputs:
 
     @cached_property
     def weekly(self) -> DataFrame:
-        return weekly_model(self.lines)
+        return self.store.weekly() if self.use_store else weekly_model(self.lines)
 
     @cached_property
     def national(self) -> DataFrame:
-        return national_model(self.lines)
+        return self.store.national() if self.use_store else national_model(self.lines)
 
     def slice(self, start=None, end=None, regions=None) -> tuple[DataFrame, DataFrame]:
         return dashboard.reporting_slice(self.weekly, self.national, self.lookup_ordered, start, end, regions)

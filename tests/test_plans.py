@@ -25,12 +25,21 @@ def test_reports_run_without_python(spark, data_root, name):
 
 
 def test_scan_reads_only_needed_columns(spark, data_root):
-    text = plan_text(jobs.provider_league(spark, f"{data_root}/sf0.001"))
+    from callmetrics.plans import reports
+
+    inputs = jobs.Inputs(spark, f"{data_root}/sf0.001", use_store=False)
+    text = plan_text(reports.provider_league(inputs.weekly, inputs.lookup))
     scan = [line for line in text.splitlines() if "daily_returns" in line and "ReadSchema" in line]
     assert scan and "submitted_at" not in scan[0] and "source_file" not in scan[0]
     assert "referred_ambulance" not in scan[0]
 
 
+def test_reports_read_the_stored_weekly_table(spark, data_root):
+    files = jobs.provider_league(spark, f"{data_root}/sf0.001").inputFiles()
+    assert any("/weekly_metrics/" in f for f in files)
+    assert not any("daily_returns" in f for f in files)
+
+
 def test_provider_windows_are_partitioned(spark, data_root):
     text = plan_text(jobs.provider_weekly_trend(spark, f"{data_root}/sf0.001"))
     windows = [line for line in text.splitlines() if "Window [" in line]
