@@ -159,8 +159,12 @@ def load_summary(returns: DataFrame, provider_lookup: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("daily_rows"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-        F.count_distinct("contract_code").alias("providers"),
-        F.count_distinct(F.nullif(F.col("region_code"), F.lit(""))).alias("regions"),
+    )
+    # Each distinct count is its own group-by, so no daily row is expanded.
+    providers = daily.select("contract_code").distinct().agg(F.count(F.lit(1)).alias("providers"))
+    regions = (
+        daily.select(F.nullif(F.col("region_code"), F.lit("")).alias("r")).filter(F.col("r").isNotNull()).distinct()
+        .agg(F.count(F.lit(1)).alias("regions"))
     )
     w = weekly.agg(
         F.count(F.lit(1)).alias("weekly_rows"),
@@ -177,7 +181,9 @@ def load_summary(returns: DataFrame, provider_lookup: DataFrame) -> DataFrame:
         provider_lookup.groupBy("contract_code").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
         .agg(F.count(F.lit(1)).alias("lookup_duplicate_codes"))
     )
-    one = attach_one_row(attach_one_row(attach_one_row(d, w), repeated), dup_codes)
+    one = d
+    for other in (providers, regions, w, repeated, dup_codes):
+        one = attach_one_row(one, other)
     return one.select(
         "daily_rows", "weekly_rows", "first_date", "last_date", "providers", "regions",
         "repeated_lines", "lookup_duplicate_codes", "impossible_weeks",

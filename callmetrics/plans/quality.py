@@ -184,23 +184,35 @@ def outcome_coverage_report(lines: DataFrame) -> DataFrame:
 def source_file_arrivals(returns: DataFrame) -> DataFrame:
     """Per source file: rows, distinct lines, repeated rows, providers
     (trimmed, non-blank codes), date coverage, arrival span and the largest
-    lag in days."""
-    code = F.nullif(strip_space("contract_code"), F.lit(""))
-    agg = returns.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("line_id").alias("distinct_lines"),
-        F.count_distinct(code).alias("providers"),
+    lag in days. Rows are first reduced to one per file and line (copies of a
+    line are identical, so its code is part of that key); the file totals
+    then need a single distinct count, of codes, over far fewer rows, so no
+    row is expanded per distinct count."""
+    per_line = returns.groupBy(
+        "source_file", "line_id", F.nullif(strip_space("contract_code"), F.lit("")).alias("code")
+    ).agg(
+        F.count(F.lit(1)).alias("copies"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.min("submitted_at").alias("first_arrival"),
         F.max("submitted_at").alias("last_arrival"),
         F.max(lag_days("date", "submitted_at")).alias("max_lag_days"),
     )
+    agg = per_line.groupBy("source_file").agg(
+        F.sum("copies").alias("rows"),
+        F.count("line_id").alias("distinct_lines"),
+        F.count_distinct("code").alias("providers"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.min("first_arrival").alias("first_arrival"),
+        F.max("last_arrival").alias("last_arrival"),
+        F.max("max_lag_days").alias("max_lag_days"),
+    )
     return agg.select(
         "source_file",
-        "rows",
-        "distinct_lines",
-        (F.col("rows") - F.col("distinct_lines")).alias("repeated_rows"),
+        F.col("rows").cast("long").alias("rows"),
+        F.col("distinct_lines").cast("long").alias("distinct_lines"),
+        (F.col("rows") - F.col("distinct_lines")).cast("long").alias("repeated_rows"),
         "providers",
         "first_date",
         "last_date",
