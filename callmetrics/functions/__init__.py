@@ -3,6 +3,7 @@
 from .calendar import as_date, lag_days, week_ending, week_index
 from .rates import (
     abandon_pct_half_even,
+    as_count,
     abandon_pct_half_up,
     change_pct_half_up,
     gap_half_up,
@@ -30,6 +31,7 @@ from .text import clean_label, count_label, date_label, pct_label, points_label,
 __all__ = [
     "abandon_pct_half_even",
     "abandon_pct_half_up",
+    "as_count",
     "as_date",
     "change_pct_half_up",
     "clean_label",

@@ -32,6 +32,12 @@ def idiv(num: ColumnOrName, den: ColumnOrName) -> Column:
     return F.call_function("div", col_(num), F.nullif(col_(den), F.lit(0)))
 
 
+def as_count(value: ColumnOrName) -> Column:
+    """A valid numeric cell as a count, truncated toward zero (12.9 gives
+    12); a value outside the count range gives null instead of failing."""
+    return col_(value).try_cast("long")
+
+
 def ratio(num: ColumnOrName, den: ColumnOrName) -> Column:
     """``num / den`` as a double; null when den is 0 or null."""
     return F.try_divide(col_(num).cast("double"), col_(den).cast("double"))
