@@ -1,6 +1,6 @@
 """The weekly model against a plain-Python computation of its rules, on
-generated return lines with copies, 'not available' codes, nulls and padded
-codes."""
+return lines generated for the test, with copies, 'not available' codes,
+nulls and padded codes."""
 
 import datetime as dt
 

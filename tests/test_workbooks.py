@@ -20,6 +20,7 @@ def test_column_letters():
 
 
 def test_decodes_kinds_and_filters_sheets(scratch):
+    # A small workbook made up for the test, in the 1904 date system.
     path = os.path.join(scratch, "book.xlsx")
     cells = [(12, 6, "text", "A03 answered", None, None), (13, 5, "date", None, None, dt.date(2024, 1, 7)),
              (16, 2, "text", " P1 ", None, None), (16, 5, "number", None, 12.9, None), (16, 6, "bool", None, 1.0, None)]
