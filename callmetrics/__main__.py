@@ -39,7 +39,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     names = job_names()
     if args.list or not args.job:
-        print("\n".join(names))
+        for name in names:
+            doc = inspect.getdoc(getattr(jobs, name)) or ""
+            print(f"{name:36} {' '.join(doc.split(chr(10) + chr(10))[0].split())}")
         return 0
     if args.job not in names or not args.source_dir:
         parser.error(f"unknown job {args.job!r} or missing SOURCE_DIR; --list shows the jobs")

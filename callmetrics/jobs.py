@@ -117,6 +117,7 @@ def export_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row describing a refresh: sizes, date range, providers, regions and quality counters."""
     i = Inputs(spark, source_dir)
     return publish.load_summary(i.returns, i.lookup)
 
@@ -134,6 +135,7 @@ def quarantine_invalid_returns(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def providers_from_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Providers as seen in the weekly facts (one row per code, name and region text), with region names decoded."""
     i = Inputs(spark, source_dir)
     return provider_dimension(i.weekly, i.regions)
 
@@ -153,6 +155,7 @@ def decode_region(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lookup_last(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each weekly row with the region name of its provider's last-stored provider-list row."""
     i = Inputs(spark, source_dir)
     return dashboard.region_names_last(i.weekly, i.lookup_ordered).select(
         "week_ending", "region_code", "contract_code", "contract_name", "region_name"
@@ -163,26 +166,41 @@ def lookup_last(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def national_weekly_kpis(spark, source_dir):
+    """Every national week with its seven counts, four rates (half away from
+    zero), the change in calls from the previous week present, and whether
+    the unrounded answer ratio meets the target."""
     return reports.national_weekly_kpis(Inputs(spark, source_dir).national)
 
 
 def period_summary(spark, source_dir):
+    """One row for the whole period: range, totals, the unweighted mean of the
+    stored weekly rates (summed as exact tenths) and weeks meeting target by
+    the stored flag."""
     return reports.period_summary(Inputs(spark, source_dir).national)
 
 
 def national_trend(spark, source_dir):
+    """National trend: percent change in demand from the previous row and four-
+    row rolling means of calls (0 dp) and of the stored answer rate (1 dp,
+    nulls skipped but occupying a slot)."""
     return reports.national_trend(Inputs(spark, source_dir).national)
 
 
 def peak_demand(spark, source_dir):
+    """The k weeks with most calls (ties by earlier week, never extending the
+    result), with the demand rank among all weeks."""
     return reports.peak_demand(Inputs(spark, source_dir).national)
 
 
 def latest_week_kpis(spark, source_dir):
+    """The most recent national week, even when all its counts are 0, with the
+    status read from the stored flag."""
     return reports.latest_week_kpis(Inputs(spark, source_dir).national)
 
 
 def linear_trend(spark, source_dir):
+    """Least-squares line of weekly calls on the week index (weeks since the
+    first Sunday of 2024): slope, intercept and the fitted value per week."""
     return reports.linear_trend(Inputs(spark, source_dir).national)
 
 
@@ -190,61 +208,89 @@ def linear_trend(spark, source_dir):
 
 
 def provider_league(spark, source_dir):
+    """Whole-period league: totals, pooled rates, weeks reported and weeks on
+    target (stored flag) per provider and region name; RAG from the
+    unrounded pooled ratio at 95/90."""
     i = Inputs(spark, source_dir)
     return reports.provider_league(i.weekly, i.lookup)
 
 
 def provider_weekly_trend(spark, source_dir):
+    """Provider-week series with stored rates and a four-row rolling mean of
+    the unrounded answer rate within each provider code."""
     i = Inputs(spark, source_dir)
     return reports.provider_weekly_trend(i.weekly, i.lookup)
 
 
 def regional_weekly(spark, source_dir):
+    """Per week, provider-list region name and the facts' region code: four
+    sums and pooled rates."""
     i = Inputs(spark, source_dir)
     return reports.regional_weekly(i.weekly, i.lookup)
 
 
 def region_comparison(spark, source_dir):
+    """Whole-period comparison per region name (unknown providers grouped under
+    null): providers, calls and pooled rates, best first."""
     i = Inputs(spark, source_dir)
     return reports.region_comparison(i.weekly, i.lookup)
 
 
 def disposition_rates(spark, source_dir):
+    """Where triaged calls go, per provider code, name and region text:
+    ambulance and emergency-treatment totals and rates."""
     return reports.disposition_rates(Inputs(spark, source_dir).weekly)
 
 
 def provider_rag(spark, source_dir):
+    """Red/amber/green per provider code, name and region text: answer rate at
+    95/88 and abandon rate at 5/8, both from unrounded pooled ratios."""
     return reports.provider_rag(Inputs(spark, source_dir).weekly)
 
 
 def exception_weeks(spark, source_dir):
+    """Provider-weeks whose unrounded answer ratio is below target, with the
+    gap to target, worst first."""
     i = Inputs(spark, source_dir)
     return reports.exception_weeks(i.weekly, i.lookup)
 
 
 def persistent_exceptions(spark, source_dir):
+    """Per provider and region name, over weeks with calls answered: weeks,
+    exception weeks and their share (0 dp)."""
     i = Inputs(spark, source_dir)
     return reports.persistent_exceptions(i.weekly, i.lookup)
 
 
 def abandonment_exceptions(spark, source_dir):
+    """Provider-weeks with calls answered whose unrounded abandon ratio is
+    above the limit, highest first."""
     i = Inputs(spark, source_dir)
     return reports.abandonment_exceptions(i.weekly, i.lookup)
 
 
 def exception_count(spark, source_dir):
+    """Per provider code: weekly rows whose stored answer rate is below target
+    (a null stored rate is not counted) and all weekly rows."""
     return reports.exception_count(Inputs(spark, source_dir).weekly)
 
 
 def exception_gaps(spark, source_dir):
+    """Rows selected by the stored rate, reporting calls, the unrounded rate
+    and its gap to target, worst first."""
     return reports.exception_gaps(Inputs(spark, source_dir).weekly)
 
 
 def disposition_breakdown(spark, source_dir):
+    """Triaged, ambulance and emergency-treatment totals per provider code and
+    name, one row per series."""
     return reports.disposition_breakdown(Inputs(spark, source_dir).weekly)
 
 
 def provider_scorecard(spark, source_dir):
+    """One row per provider code: weeks, calls, pooled answer rate, exception
+    and abandonment-breach weeks, the least-squares slope of weekly demand
+    and the latest week."""
     return reports.provider_scorecard(Inputs(spark, source_dir).weekly)
 
 
@@ -263,66 +309,93 @@ def reporting_slice(spark, source_dir):
 
 
 def headline_kpis(spark, source_dir):
+    """One row of cards: totals, pooled unrounded rates (0 without a
+    denominator), gap to target and weeks whose rounded rate meets it."""
     nat, _ = Inputs(spark, source_dir).slice()
     return dashboard.headline_kpis(nat)
 
 
 def provider_summary(spark, source_dir):
+    """Provider table: sums, weeks, pooled rates (half to even) and a band from
+    the rounded answer rate (null is Red)."""
     _, wk = Inputs(spark, source_dir).slice()
     return dashboard.provider_summary(wk)
 
 
 def region_summary(spark, source_dir):
+    """Regional comparison: sums, distinct providers and pooled answer rate per
+    region name, best first."""
     _, wk = Inputs(spark, source_dir).slice()
     return dashboard.region_summary(wk)
 
 
 def exception_profile(spark, source_dir):
+    """Exception profile per provider, with is_max marking every provider tied
+    for the most exception rows."""
     _, wk = Inputs(spark, source_dir).slice()
     return dashboard.exception_profile(wk)
 
 
 def exception_kpis(spark, source_dir):
+    """One row of exception cards, aggregated from the exception profile's
+    groups: exception rows and their share, providers always below target,
+    the lowest weekly rate and the provider with most exception rows (ties
+    to the smallest code)."""
     _, wk = Inputs(spark, source_dir).slice()
     return dashboard.exception_kpis(wk)
 
 
 def exception_detail(spark, source_dir):
+    """Provider-weeks whose rounded answer rate is below target, worst first,
+    banded Amber (at or above the amber cut-off) or Red."""
     _, wk = Inputs(spark, source_dir).slice()
     return dashboard.exception_detail(wk)
 
 
 def formatted_exception_table(spark, source_dir):
+    """The exception list with display labels for dates, counts and percentages, in its order."""
     _, wk = Inputs(spark, source_dir).slice()
     return dashboard.formatted_exception_table(dashboard.exception_detail(wk))
 
 
 def high_abandonment(spark, source_dir):
+    """Provider-weeks whose rounded abandon rate is above the limit, highest
+    first."""
     _, wk = Inputs(spark, source_dir).slice()
     return dashboard.high_abandonment(wk)
 
 
 def smoothed_trend(spark, source_dir):
+    """Trend page: four-row means of the rounded answer rate (1 dp) and of
+    calls (0 dp), both half to even over exact sums, and the unrounded
+    percent change in calls."""
     nat, _ = Inputs(spark, source_dir).slice()
     return dashboard.smoothed_trend(nat)
 
 
 def compare_providers(spark, source_dir):
+    """Weekly answer rate for the chosen provider names (exact match); by
+    default the first four names."""
     _, wk = Inputs(spark, source_dir).slice()
     return dashboard.compare_providers(wk)
 
 
 def busiest_weeks(spark, source_dir):
+    """The k busiest non-empty national weeks with both rates, no rank."""
     nat, _ = Inputs(spark, source_dir).slice()
     return dashboard.busiest_weeks(nat)
 
 
 def national_series(spark, source_dir):
+    """Weekly series for the overview charts with a band per week (N/A when the
+    rate is null)."""
     nat, _ = Inputs(spark, source_dir).slice()
     return dashboard.national_series(nat)
 
 
 def filter_domains(spark, source_dir):
+    """Selection domains: each distinct region name of non-empty provider
+    weeks, with the first and last non-empty national week on every row."""
     i = Inputs(spark, source_dir)
     return dashboard.filter_domains(i.weekly, i.national, i.lookup_ordered)
 
@@ -374,58 +447,85 @@ def demand_matrix(spark, source_dir):
 
 
 def provider_name_changes(spark, source_dir):
+    """Codes that appear with two or more (name, region text) spellings, one
+    row per spelling with its first and last date and line count."""
     return quality.provider_name_changes(Inputs(spark, source_dir).lines)
 
 
 def duplicate_lines_report(spark, source_dir):
+    """Line ids loaded more than once: copies, distinct full versions (nulls
+    equal), first and last load time and distinct source files."""
     return quality.duplicate_lines_report(Inputs(spark, source_dir).returns)
 
 
 def late_returns_report(spark, source_dir):
+    """Per week and provider code with any line more than late_after days late:
+    lines, late lines, the largest lag, calls on late lines and the last
+    arrival."""
     i = Inputs(spark, source_dir)
     return quality.late_returns_report(clean_lines(i.returns, extra=["submitted_at"]))
 
 
 def impossible_totals_report(spark, source_dir):
+    """Provider-weeks whose counts cannot all be true, one row per broken rule
+    with the excess of the left side over the right."""
     return quality.impossible_totals_report(Inputs(spark, source_dir).weekly)
 
 
 def unknown_providers_report(spark, source_dir):
+    """Codes filing returns that the provider list does not hold (exact match),
+    with names, weeks, calls and first and last week."""
     i = Inputs(spark, source_dir)
     return quality.unknown_providers_report(i.weekly, i.lookup)
 
 
 def lookup_key_conflicts(spark, source_dir):
+    """Codes listed more than once in the provider list."""
     return quality.lookup_key_conflicts(Inputs(spark, source_dir).lookup)
 
 
 def region_label_conflicts(spark, source_dir):
+    """Region texts on clean lines that are not exactly a region code, with the
+    code they decode to: by exact name, else by code ignoring case."""
     i = Inputs(spark, source_dir)
     return quality.region_label_conflicts(i.lines, i.regions)
 
 
 def provider_series_gaps(spark, source_dir):
+    """Runs of missing weeks inside each provider's weekly series."""
     return quality.provider_series_gaps(Inputs(spark, source_dir).weekly)
 
 
 def empty_weeks_report(spark, source_dir):
+    """Provider weeks and national weeks with no calls received."""
     i = Inputs(spark, source_dir)
     return quality.empty_weeks_report(i.weekly, i.national)
 
 
 def outcome_coverage_report(spark, source_dir):
+    """Per week: lines, lines carrying each outcome, and triaged calls on lines
+    with both outcomes against all triaged calls."""
     return quality.outcome_coverage_report(Inputs(spark, source_dir).lines)
 
 
 def source_file_arrivals(spark, source_dir):
+    """Per source file: rows, distinct lines, repeated rows, providers
+    (trimmed, non-blank codes), date coverage, arrival span and the largest
+    lag in days."""
     return quality.source_file_arrivals(Inputs(spark, source_dir).returns)
 
 
 def approx_weekly_rate_quantiles(spark, source_dir):
+    """Approximate quartiles of provider answer rates per week (rank error at
+    most n / accuracy), with the exact count, minimum and maximum."""
     return quality.approx_weekly_rate_quantiles(Inputs(spark, source_dir).weekly)
 
 
 def approx_providers_per_region_week(spark, source_dir):
+    """Distinct reporting providers per week and region text, estimated with
+    HyperLogLog++ (relative standard deviation rsd); groups whose estimate
+    is under exact_below are recounted exactly, since a sketch can be off by
+    one on a handful of values."""
     return quality.approx_providers_per_region_week(Inputs(spark, source_dir).lines)
 
 
@@ -433,26 +533,37 @@ def approx_providers_per_region_week(spark, source_dir):
 
 
 def unpivot_sheet(spark, source_dir):
+    """Observations of the single-metric sheets: one per provider row and date-
+    headed column whose cell counts; the value truncated toward zero."""
     return reshape.unpivot_sheet(Inputs(spark, source_dir).cells)
 
 
 def fill_header_bands(spark, source_dir):
+    """The metric of every column of the banded sheet: the nearest label at or
+    left of it."""
     return reshape.fill_header_bands(Inputs(spark, source_dir).cells)
 
 
 def unpivot_banded_sheet(spark, source_dir):
+    """Observations of the banded sheet, each column taking its band's metric;
+    columns outside every band give none."""
     return reshape.unpivot_banded_sheet(Inputs(spark, source_dir).cells)
 
 
 def pivot_metrics(spark, source_dir):
+    """One wide daily row per provider from all workbook observations, duplicates summed."""
     return reshape.pivot_metrics(reshape.workbook_observations(Inputs(spark, source_dir).cells))
 
 
 def workbook_overlap_report(spark, source_dir):
+    """Day, provider and metric observed by two or more workbooks, which a refresh would add up."""
     return reshape.overlapping_observations(reshape.workbook_observations(Inputs(spark, source_dir).cells))
 
 
 def workbook_layout_issues(spark, source_dir):
+    """Per file and metric sheet: dated and text header columns, provider and
+    blank-code rows, rejected body cells (text, negative or NaN) and
+    accepted cells with a fraction."""
     return reshape.sheet_layout_issues(Inputs(spark, source_dir).cells)
 
 
