@@ -19,7 +19,6 @@ from ..functions import (
     gap_half_up,
     mean_half_up,
     pct_half_up,
-    quotient_half_up,
     round_double_half_up,
     safe_pct,
     target_status,
@@ -498,7 +497,6 @@ __all__ = [
     "provider_rag",
     "provider_scorecard",
     "provider_weekly_trend",
-    "quotient_half_up",
     "region_comparison",
     "regional_weekly",
 ]
