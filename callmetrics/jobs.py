@@ -105,14 +105,14 @@ def build_national_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the five model tables, register them for SQL and count rows."""
     i = Inputs(spark, source_dir)
-    model = publish.publish_returns_model(spark, i.returns, i.regions, i.root())
-    return publish.publish_tables(spark, model, i.root(), written=True)
+    model = publish.publish_returns_model(spark, i.returns, i.regions, i.root("published"))
+    return publish.publish_tables(spark, model, i.root("published"), written=True)
 
 
 def export_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the five model tables as headed CSV folders."""
     i = Inputs(spark, source_dir)
-    model = publish.publish_returns_model(spark, i.returns, i.regions, i.root())
+    model = publish.publish_returns_model(spark, i.returns, i.regions, i.root("export_model"))
     return publish.export_tables(spark, model.tables(), i.root("csv"))
 
 
