@@ -26,7 +26,7 @@ from callmetrics.llm.storage import read_table
 MATCH_WORDS, COVERAGE = 5, 0.8
 #: Characters of benchmark text compared in one pass over the documents: this bounds what each task is sent.
 BLOCK_CHARACTERS = 16_000_000
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 250_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 SIGNS = re.compile(r"[\W_]+")
 

@@ -27,7 +27,7 @@ SPACE = "▁"
 CHARACTERS = 1 << 24
 NEVER = np.iinfo(np.int64).max
 #: Words remembered by a worker process, and characters of text encoded at once.
-KNOWN_WORDS, TEXT_CHARACTERS = 1_000_000, 4_000_000
+KNOWN_WORDS, TEXT_CHARACTERS = 250_000, 1_000_000
 
 
 class Numbered(dict):

@@ -31,7 +31,7 @@ TERMS, DIMENSIONS = 1024, 16
 #: How fast a neighbour's weight falls with its distance, and the weight of the mean label.
 SHARPNESS, PRIOR = 50.0, 1e-3
 #: Documents compared with all neighbours at once, and words that a task remembers.
-BLOCK, KNOWN_WORDS = 256, 1_000_000
+BLOCK, KNOWN_WORDS = 256, 250_000
 KEEP = 0.3
 
 EMPTY, REPEATED = TERMS - 1, TERMS - 2

@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from callmetrics.llm.storage import new_folder, read_table
 
 #: Ids in a block (a longer document has a block of its own), bits between stored counts, words that a worker remembers.
-BLOCK_IDS, RANK_BITS, KNOWN_WORDS = 1 << 20, 512, 1_000_000
+BLOCK_IDS, RANK_BITS, KNOWN_WORDS = 1 << 20, 512, 250_000
 #: The id after each document.
 END = 2
 BLOCK = (

@@ -30,7 +30,7 @@ LABELLED = 20_000
 ORDINARY_BYTES, TOXIC_WORDS = 16_384, 1_000
 #: Documents that must hold a toxic word, and how far above chance, in standard deviations.
 LEAST_DOCUMENTS, LEAST_DEVIATIONS = 5, 6.0
-LEVEL, GAINS, KNOWN_WORDS = 7, 6, 1_000_000
+LEVEL, GAINS, KNOWN_WORDS = 7, 6, 250_000
 #: Ordinary text after each word: a compressor finds no match in a window's last bytes.
 CARRIER = 24
 TOXIC = 0.5
