@@ -432,15 +432,9 @@ def measures_by_region_week(spark, source_dir):
     return measures.evaluate_measures(weekly, ["week_ending", "region_name"])
 
 
-# Weeks shown by the demand matrix.
-DEMAND_MATRIX_WEEKS = 12
-
-
 def demand_matrix(spark, source_dir):
-    """Calls received per provider name in each of the twelve most recent
-    weeks with calls."""
-    i = Inputs(spark, source_dir)
-    return measures.demand_matrix(i.weekly, measures.latest_weeks(i.national, DEMAND_MATRIX_WEEKS))
+    """Calls received per provider name and week, over all weeks."""
+    return measures.demand_matrix(Inputs(spark, source_dir).weekly)
 
 
 # --- data quality -----------------------------------------------------------------------------
@@ -522,11 +516,9 @@ def approx_weekly_rate_quantiles(spark, source_dir):
 
 
 def approx_providers_per_region_week(spark, source_dir):
-    """Distinct reporting providers per week and region text, estimated with
-    HyperLogLog++ (relative standard deviation rsd); groups whose estimate
-    is under exact_below are recounted exactly, since a sketch can be off by
-    one on a handful of values."""
-    return quality.approx_providers_per_region_week(Inputs(spark, source_dir).lines)
+    """Distinct reporting providers and lines per week and region text; the
+    counts are exact."""
+    return quality.providers_per_region_week(Inputs(spark, source_dir).lines)
 
 
 # --- workbooks ----------------------------------------------------------------------------------

@@ -1,11 +1,7 @@
 """Joins against the provider and region dimensions.
 
-The dimensions grow with the number of providers, so no join broadcasts a
-side blindly: ``broadcast_if_small`` counts at most ``max_rows + 1`` rows
-(a bounded job) and only then marks the side for broadcast. Above the bound
-the join is left to Spark, which plans a shuffle join and, with adaptive
-execution on, may still switch to a broadcast from the measured size at run
-time.
+No join names its strategy: the dimensions grow with the number of providers,
+and adaptive execution broadcasts a side only if its measured bytes are few.
 """
 
 from __future__ import annotations
@@ -13,28 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a dimension that may be broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(
-    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound_by: DataFrame | None = None
-) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
-    For a table derived from a dimension by filtering, projecting or
-    grouping, pass the dimension as ``bound_by``: its row count bounds the
-    derived table's, and counting it stops after ``max_rows + 1`` rows of the
-    scan instead of running the derivation."""
-    rows = (bound_by if bound_by is not None else df).limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
 
 def join_providers(fact: DataFrame, providers: DataFrame, columns: tuple[str, ...] = ("region_name",)) -> DataFrame:
     """Left join facts to every provider row of equal ``contract_code``, adding
     ``columns`` from the provider side. A code listed twice pairs twice (as a
     plain SQL join does); a code with no provider row keeps nulls."""
     dim = providers.select("contract_code", *columns)
-    return fact.join(broadcast_if_small(dim), "contract_code", "left")
+    return fact.join(dim, "contract_code", "left")
 
 
 def latest_per_key(dim: DataFrame, key: str, value: str, order: Column | str) -> DataFrame:
@@ -47,15 +28,15 @@ def lookup_last(fact: DataFrame, dim: DataFrame, key: str, value: str, order: Co
     """Attach ``value`` from the last ``dim`` row of each ``key`` to every fact
     row. Rows never multiply or vanish; a miss is null."""
     table = latest_per_key(dim, key, value, order)
-    return fact.join(broadcast_if_small(table, bound_by=dim), key, "left")
+    return fact.join(table, key, "left")
 
 
 def semi_join(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Fact rows whose ``key`` appears in ``dim``; each fact row at most once,
     however many dimension rows match."""
-    return fact.join(broadcast_if_small(dim.select(key).distinct(), bound_by=dim), key, "left_semi")
+    return fact.join(dim.select(key).distinct(), key, "left_semi")
 
 
 def anti_join(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Fact rows whose ``key`` appears nowhere in ``dim``."""
-    return fact.join(broadcast_if_small(dim.select(key).distinct(), bound_by=dim), key, "left_anti")
+    return fact.join(dim.select(key).distinct(), key, "left_anti")

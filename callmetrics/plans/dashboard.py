@@ -26,7 +26,7 @@ from ..functions import (
     tenths,
 )
 from ..operators.aggregates import attach_one_row
-from ..operators.joins import broadcast_if_small, lookup_last
+from ..operators.joins import lookup_last
 from ..operators.windows import period_change_pct, trailing_rows
 
 TARGET = DEFAULT_TARGETS.answer_60s
@@ -319,7 +319,7 @@ def slice_star(weekly: DataFrame, provider_lookup: DataFrame, predicate) -> Data
     """Weekly rows whose provider code has at least one provider-list row
     satisfying ``predicate``; each row at most once."""
     chosen = provider_lookup.filter(F.coalesce(predicate, F.lit(False))).select("contract_code").distinct()
-    return weekly.join(broadcast_if_small(chosen, bound_by=provider_lookup), "contract_code", "left_semi").select(
+    return weekly.join(chosen, "contract_code", "left_semi").select(
         *weekly.columns
     )
 

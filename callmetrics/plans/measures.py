@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_BANDS, DEFAULT_TARGETS
 from ..functions import gap_to_target, rag_high, safe_pct, share_pct, target_status
-from ..operators.joins import broadcast_if_small
 from ..operators.windows import calendar_previous, calendar_window
 
 
@@ -58,7 +57,7 @@ def evaluate_measures(
     facts = weekly if fact_filter is None else weekly.filter(fact_filter)
     if providers is not None and provider_filter is not None:
         chosen = providers.filter(F.coalesce(provider_filter, F.lit(False))).select("contract_code").distinct()
-        facts = facts.join(broadcast_if_small(chosen, bound_by=providers), "contract_code", "left_semi")
+        facts = facts.join(chosen, "contract_code", "left_semi")
     chosen_measures = dict(measures or standard_measures())
     aggs = [expr.alias(name) for name, expr in chosen_measures.items()]
     grouped = facts.groupBy(*dims).agg(*aggs) if dims else facts.agg(*aggs)
@@ -100,23 +99,7 @@ def calendar_rolling_mean(weekly: DataFrame, days: int = 28) -> DataFrame:
     )
 
 
-def demand_matrix(weekly: DataFrame, weeks: Sequence, row_key: str = "contract_name") -> DataFrame:
-    """Provider by week matrix of calls received for a chosen, bounded list of
-    weeks, oldest first: columns ``week_1`` .. ``week_n`` (null where the
-    provider has no row that week), with ``first_week`` naming the week of
-    ``week_1``."""
-    weeks = sorted(weeks)
-    picked = weekly.filter(F.col("week_ending").isin(weeks))
-    wide = picked.groupBy(row_key).pivot("week_ending", weeks).agg(F.sum("calls_received"))
-    first = F.lit(weeks[0]) if weeks else F.lit(None).cast("date")
-    return wide.select(
-        row_key,
-        first.alias("first_week"),
-        *[F.col(f"`{w}`").cast("long").alias(f"week_{i + 1}") for i, w in enumerate(weeks)],
-    )
-
-
-def latest_weeks(national: DataFrame, n: int = 12) -> list:
-    """The ``n`` most recent weeks with calls; a short list by construction."""
-    rows = national.filter(F.col("calls_received") > 0).orderBy(F.desc("week_ending")).limit(n).collect()
-    return [r["week_ending"] for r in rows]
+def demand_matrix(weekly: DataFrame, row_key: str = "contract_name") -> DataFrame:
+    """Calls received per provider name and week, one row for each cell of a
+    demand heatmap that has a value. Names that share a week add up."""
+    return weekly.groupBy(row_key, "week_ending").agg(F.sum("calls_received").alias("calls_received"))

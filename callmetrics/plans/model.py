@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from ..config import ALL_COUNTS, CALL_COUNTS, DAILY_KEYS, OUTCOME_COUNTS, PROVIDER_KEYS, WEEKLY_KEYS
 from ..functions import abandon_pct_half_even, clean_label, meets_flag, pct_half_even, week_ending
-from ..operators.joins import broadcast_if_small
 
 KPI_COLUMNS = ("pct_answered_60s", "pct_abandoned", "meets_60s_target")
 
@@ -129,7 +128,7 @@ def decode_region(df: DataFrame, regions: DataFrame, text_col: str = "region_cod
     """Add ``decoded_region_code`` and ``decoded_region_name`` for the region
     text in ``text_col``: an exact code match, else an exact name match, else
     null. Rows never multiply."""
-    matcher = broadcast_if_small(region_matcher(regions), bound_by=regions)
+    matcher = region_matcher(regions)
     return df.join(matcher, df[text_col] == matcher["region_text"], "left").drop("region_text")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from ..config import CALL_COUNTS, DAILY_KEYS, DEFAULT_LAYOUT, SheetLayout
 from ..functions import week_ending
 from ..operators.reshape import pivot_metrics, workbook_observations
+from ..session import shared_dir
 from ..sources.sinks import export_csv, read_written, register, table_folder, write_table
 from .model import (
     DAILY_COLUMNS,
@@ -243,6 +244,7 @@ def refresh_from_workbooks(
     sheets = list(layout.single_metric_sheets) + [layout.banded_sheet]
     if cells.filter(F.col("sheet").isin(sheets)).limit(1).count() == 0:
         raise FileNotFoundError("no workbook with a metric sheet was found")
+    shared_dir(spark)
     obs = workbook_observations(cells, layout).checkpoint()
     no_outcomes = {"referred_ambulance": F.lit(None).cast("long"), "recommended_etc": F.lit(None).cast("long")}
     daily = write_model_table(
@@ -258,6 +260,12 @@ def refresh_from_workbooks(
         report(f"{row['sheet']}: {row['observations']} observations")
     for row in counts.collect():
         report(f"{row['table_name']}: {row['row_count']} rows")
+    span = daily.agg(
+        F.min("date").alias("first"), F.max("date").alias("last"), F.count_distinct("contract_code").alias("providers"),
+        F.count_distinct("region_code").alias("regions"),
+    ).first()
+    report(f"dates: {span['first']} to {span['last']}")
+    report(f"{span['providers']} providers in {span['regions']} regions")
     return daily.select(*WORKBOOK_DAILY_COLUMNS)
 
 

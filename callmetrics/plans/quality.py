@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..config import ALL_COUNTS
 from ..functions import clean_label, lag_days, strip_space
-from ..operators.joins import anti_join, broadcast_if_small
+from ..operators.joins import anti_join
 from ..operators.windows import series_gaps
 from .model import dedupe_lines, valid_count
 
@@ -136,12 +136,12 @@ def region_label_conflicts(lines: DataFrame, regions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("contract_code").alias("providers"),
     )
-    codes = broadcast_if_small(regions.select("region_code"), bound_by=regions)
+    codes = regions.select("region_code")
     not_codes = texts.join(codes, texts["region_text"] == codes["region_code"], "left_anti")
     by_name = regions.groupBy(F.col("region_name").alias("t1")).agg(F.min("region_code").alias("by_name"))
     by_code = regions.groupBy(F.lower("region_code").alias("t2")).agg(F.min("region_code").alias("by_code"))
-    out = not_codes.join(broadcast_if_small(by_name, bound_by=regions), not_codes["region_text"] == F.col("t1"), "left")
-    out = out.join(broadcast_if_small(by_code, bound_by=regions), F.lower(out["region_text"]) == F.col("t2"), "left")
+    out = not_codes.join(by_name, not_codes["region_text"] == F.col("t1"), "left")
+    out = out.join(by_code, F.lower(out["region_text"]) == F.col("t2"), "left")
     return out.select(
         "region_text", F.coalesce("by_name", "by_code").alias("decoded_code"), "lines", "providers"
     ).orderBy("region_text")
@@ -266,25 +266,11 @@ def approx_weekly_rate_quantiles(weekly: DataFrame, accuracy: int = 10_000) -> D
     )
 
 
-def approx_providers_per_region_week(lines: DataFrame, rsd: float = 0.02, exact_below: int = 64) -> DataFrame:
-    """Distinct reporting providers per week and region text, estimated with
-    HyperLogLog++ (relative standard deviation ``rsd``); groups whose
-    estimate is under ``exact_below`` are recounted exactly, since a sketch
-    can be off by one on a handful of values. The line count is exact."""
+def providers_per_region_week(lines: DataFrame) -> DataFrame:
+    """Distinct reporting providers and lines per week and region text. Lines
+    are first counted per provider, so a week's lines never meet in one task."""
     keys = ["week_ending", "region_code"]
-    est = lines.groupBy(*keys).agg(
-        F.approx_count_distinct("contract_code", rsd).alias("approx_providers"),
-        F.count(F.lit(1)).alias("lines"),
-    )
-    small = est.filter(F.col("approx_providers") < exact_below).select(*keys)
-    # The small groups are known only once the estimate has run, so the join
-    # strategy is left to adaptive execution, which broadcasts them from
-    # their measured size.
-    small_lines = lines.join(small, keys, "left_semi")
-    exact = small_lines.groupBy(*keys, "contract_code").agg(F.count(F.lit(1)).alias("n")).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("exact_providers")
-    )
-    out = est.join(exact, keys, "left")
-    return out.select(
-        *keys, F.coalesce("exact_providers", "approx_providers").cast("long").alias("providers"), "lines"
+    per_provider = lines.groupBy(*keys, "contract_code").agg(F.count(F.lit(1)).alias("lines"))
+    return per_provider.groupBy(*keys).agg(
+        F.count("contract_code").alias("providers"), F.sum("lines").alias("lines")
     )

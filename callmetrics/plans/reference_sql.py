@@ -630,12 +630,9 @@ MEASURES_BY_REGION_WEEK_SQL = _MODEL + (
     "FROM wk_all WHERE calls_received > 0 GROUP BY ALL))"
 )
 
-DEMAND_MATRIX_SQL = _MODEL.rstrip("\n") + ",\n" + (
-    "recent AS (SELECT week_ending, row_number() OVER (ORDER BY week_ending) AS k FROM "
-    "(SELECT week_ending FROM nat ORDER BY week_ending DESC LIMIT 12))\n"
-    "SELECT w.contract_name, (SELECT min(week_ending) FROM recent) AS first_week, "
-    + ", ".join(f"CAST(sum(w.calls_received) FILTER (WHERE r.k = {k}) AS BIGINT) AS week_{k}" for k in range(1, 13))
-    + " FROM weekly w JOIN recent r USING (week_ending) GROUP BY w.contract_name"
+DEMAND_MATRIX_SQL = _MODEL.rstrip("\n") + (
+    "\nSELECT contract_name, week_ending, CAST(sum(calls_received) AS BIGINT) AS calls_received "
+    "FROM weekly GROUP BY contract_name, week_ending"
 )
 
 ORACLE_SQL: dict[str, str] = {

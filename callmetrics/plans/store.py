@@ -11,7 +11,7 @@ replacing or adding a file of returns makes the next job rebuild. A build
 writes into its own folder and records itself as complete only after every
 table is written; readers use only complete builds, so a build stopped
 half-way, or two builds racing, never serve partial tables. Tables are
-range-partitioned by week, so Parquet statistics let a week filter skip
+brought together by week, so Parquet statistics let a week filter skip
 files and row groups.
 """
 
@@ -84,7 +84,7 @@ class ModelStore:
 
     @staticmethod
     def _write(df: DataFrame, path: str) -> None:
-        df.repartitionByRange("week_ending").sortWithinPartitions("week_ending").write.mode(
+        df.hint("rebalance", "week_ending").sortWithinPartitions("week_ending").write.mode(
             "errorifexists"
         ).parquet(path)
 

@@ -65,5 +65,6 @@ def shared_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession, source_dir: str, purpose: str = "model") -> str:
     """A stable folder for tables derived from ``source_dir``: reruns over the
     same source replace their tables, other sources never clash."""
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+    place = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    tag = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "callmetrics", tag, purpose)

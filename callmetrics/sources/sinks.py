@@ -3,8 +3,8 @@ registration for SQL.
 
 A rewrite replaces a table completely (static overwrite of its folder);
 incremental jobs replace only the week partitions they touch (dynamic
-partition overwrite). Each table is written with one task per week, so a
-week lands in one file rather than one file per upstream task.
+partition overwrite). Rows are brought together by week before writing, so a
+week lands in few files; adaptive execution splits a large week over tasks.
 """
 
 from __future__ import annotations
@@ -25,10 +25,11 @@ def write_table(
     replace_partitions_only: bool = False,
 ) -> None:
     """Write ``df`` as Parquet at ``path``. With ``partition_by`` the rows of
-    each partition value are gathered into one task before writing. With
+    each partition value are gathered before writing, into several tasks if
+    they are many. With
     ``replace_partitions_only`` an overwrite replaces only the partitions
     present in ``df``."""
-    writer_df = df.repartition(partition_by) if partition_by else df
+    writer_df = df.hint("rebalance", partition_by) if partition_by else df
     writer = writer_df.write.mode(mode).option(
         "partitionOverwriteMode", "dynamic" if replace_partitions_only else "static"
     )
@@ -56,6 +57,9 @@ def export_csv(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(path)
@@ -63,12 +67,16 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV folder or file with an explicit schema; quoted commas
-    are handled and an empty field is null."""
+    """Read a headed CSV folder or file with an explicit schema. An empty field
+    is null, a quoted empty field an empty string; quoted fields may hold
+    commas, doubled quotes and line breaks."""
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "FAILFAST")
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("nullValue", "\0")  # stands for a field without quotes or content
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(path)

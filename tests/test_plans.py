@@ -4,7 +4,6 @@ and bounded broadcasts."""
 import pytest
 
 from callmetrics import jobs
-from callmetrics.operators.joins import broadcast_if_small
 from callmetrics.plans.reference_sql import ORACLE_SQL
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -44,13 +43,3 @@ def test_provider_windows_are_partitioned(spark, data_root):
     text = plan_text(jobs.provider_weekly_trend(spark, f"{data_root}/sf0.001"))
     windows = [line for line in text.splitlines() if "Window [" in line]
     assert windows and all("contract_code" in w.split("],")[-1] or "contract_code" in w for w in windows)
-
-
-def test_broadcast_only_below_the_bound(spark, data_root):
-    from callmetrics.sources.tables import read_provider_lookup
-
-    lookup = read_provider_lookup(spark, f"{data_root}/sf0.01")
-    small = broadcast_if_small(lookup)
-    big = broadcast_if_small(lookup, max_rows=5)
-    assert "Hint broadcast" in small._jdf.queryExecution().logical().toString()
-    assert "broadcast" not in big._jdf.queryExecution().logical().toString()

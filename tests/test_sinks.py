@@ -1,19 +1,21 @@
 import datetime as dt
+import pathlib
 
 from pyspark.sql import functions as F
 
 from builders import line, regions_df, returns_df
 from callmetrics.plans import publish
-from callmetrics.sources.sinks import export_csv, scan_csv
+from callmetrics.sources.sinks import export_csv, scan_csv, write_table
 
 
 def test_csv_export_round_trip_keeps_quotes_commas_and_nulls(spark, scratch):
     # Invented provider names with a comma, a quote and a non-ASCII letter.
-    rows = [("P1", 'Fenmere, "North"', None, dt.date(2024, 1, 7), 5), ("P2", "Mañton", "RG02", None, None)]
+    rows = [("P1", 'Fenmere, "North"', None, dt.date(2024, 1, 7), 5), ("P2", "Mañton", "RG02", None, None),
+            ("", " edge ", "two\nlines", None, 0), (None, '"', '""', None, 1), ("\\", "a\\", ",", None, 2)]
     df = spark.createDataFrame(rows, "code string, name string, region string, week date, n long")
     export_csv(df, f"{scratch}/t")
     back = scan_csv(spark, f"{scratch}/t", df.schema)
-    assert sorted(back.collect()) == sorted(df.collect())
+    assert set(back.collect()) == set(df.collect())
 
 
 def test_publish_replaces_tables_and_registers_them(spark, scratch):
@@ -33,6 +35,17 @@ def test_partitioned_daily_table_is_replaced_not_appended(spark, scratch):
     publish.write_model_table(spark, scratch, "daily_metrics", daily)
     again = publish.write_model_table(spark, scratch, "daily_metrics", daily.filter(F.col("week_ending") == "2024-01-07"))
     assert again.count() == 1
-    assert sorted(p.name for p in __import__("pathlib").Path(scratch, "daily_metrics").glob("week_ending=*")) == [
+    assert sorted(p.name for p in pathlib.Path(scratch, "daily_metrics").glob("week_ending=*")) == [
         "week_ending=2024-01-07"
     ]
+
+
+def test_a_large_week_is_written_by_several_tasks(spark, scratch):
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        rows = spark.range(200_000).selectExpr("uuid() AS text", "DATE'2024-01-07' AS week_ending").repartition(8)
+        write_table(rows, f"{scratch}/weeks", "week_ending")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert len(list(pathlib.Path(scratch, "weeks").glob("week_ending=*/*.parquet"))) > 1
