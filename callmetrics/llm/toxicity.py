@@ -3,9 +3,11 @@
 Two zstandard dictionaries are made from labelled documents: one holds the
 words of ordinary text, the other also those typical of toxic text. Each word
 of a document is a window that is compressed with both. Where the toxic
-dictionary saves bytes, the word, or most of it, is typical of toxic text. The
-shares of a document's words that save at least one, two and more bytes are
-turned into a score by thresholds calibrated on the labelled documents.
+dictionary saves bytes, the word, or most of it, is typical of toxic text; where
+it also needs no more bytes than for its own words, it holds the whole word. The
+shares of a document's words that save at least one, two and more bytes, and of
+those held whole, are turned into a score by thresholds calibrated on the
+labelled documents.
 """
 
 from __future__ import annotations
@@ -30,7 +32,8 @@ LABELLED = 20_000
 ORDINARY_BYTES, TOXIC_WORDS = 16_384, 1_000
 #: Documents that must hold a toxic word, and how far above chance, in standard deviations.
 LEAST_DOCUMENTS, LEAST_DEVIATIONS = 5, 6.0
-LEVEL, GAINS, KNOWN_WORDS = 7, 6, 250_000
+#: Lower levels miss words that begin like many others, higher ones are tuned for long texts.
+LEVEL, GAINS, KNOWN_WORDS = 9, 6, 250_000
 #: Ordinary text after each word: a compressor finds no match in a window's last bytes.
 CARRIER = 24
 TOXIC = 0.5
@@ -56,29 +59,38 @@ class Dictionaries:
 
 
 class Gains(dict):
-    """Bytes that the toxic dictionary saves on each word, computed once."""
+    """Bytes that the toxic dictionary saves on each word, computed once; for
+    words that it holds whole, ``GAINS`` more."""
 
     def __init__(self, model: Dictionaries):
         super().__init__()
         self.ordinary, self.toxic = (c.compress for c in model.compressors())
         self.carrier = model.ordinary[-CARRIER:]
+        self.whole = min((len(self.toxic(self.window(w))) for w in model.toxic.decode().split()), default=0)
+
+    def window(self, word: str) -> bytes:
+        return f" {' '.join(WORD.findall(word.lower()))} ".encode() + self.carrier
 
     def __missing__(self, word: str) -> int:
-        window = f" {' '.join(WORD.findall(word.lower()))} ".encode() + self.carrier
-        self[word] = gain = min(GAINS, max(0, len(self.ordinary(window)) - len(self.toxic(window))))
+        window = self.window(word)
+        size = len(self.toxic(window))
+        gain = min(GAINS, max(0, len(self.ordinary(window)) - size))
+        self[word] = gain = gain + GAINS if gain and size <= self.whole else gain
         return gain
 
 
 def gain_shares(texts: list[str | None], gains: Gains) -> np.ndarray:
-    """For each text the square roots of the shares of words that save at least 1 to ``GAINS`` bytes."""
+    """For each text the square roots of the shares of words that save at least
+    1 to ``GAINS`` bytes, and of words that the toxic dictionary holds whole."""
     if len(gains) > KNOWN_WORDS:
         gains.clear()
-    out = np.zeros((len(texts), GAINS))
+    out = np.zeros((len(texts), GAINS + 1))
     for row, text in zip(out, texts, strict=True):
         if text:
             words = text.replace("\n", " ").split(" ")
-            counts = np.bincount(np.fromiter(map(gains.__getitem__, words), dtype=np.int64, count=len(words)), minlength=GAINS + 1)
-            row += np.sqrt(np.cumsum(counts[::-1])[::-1][1:] / (len(words) + 1))
+            found = np.bincount(np.fromiter(map(gains.__getitem__, words), dtype=np.int64, count=len(words)), minlength=2 * GAINS + 1)[1:]
+            parts, whole = found[:GAINS], found[GAINS:]
+            row += np.sqrt(np.r_[np.cumsum((parts + whole)[::-1])[::-1], whole.sum()] / (len(words) + 1))
     return out
 
 
@@ -133,7 +145,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows:
         model.weights = logistic(np.array(found["shares"].tolist()), found["label"].to_numpy())
     else:
         mean = float(np.clip(found["label"].mean() if len(found) else 0.5, 1e-6, 1 - 1e-6))
-        model.weights = np.array([np.log(mean / (1 - mean))] + [0.0] * GAINS)
+        model.weights = np.array([np.log(mean / (1 - mean))] + [0.0] * (GAINS + 1))
     return model
 
 
