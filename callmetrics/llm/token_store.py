@@ -12,6 +12,7 @@ finds its n-th occurrence.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import zlib
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ from tokenizers import Tokenizer
 from callmetrics.llm.storage import new_folder, read_table
 
 #: Ids in a block (a longer document has a block of its own), bits between stored counts, words that a worker remembers.
-BLOCK_IDS, RANK_BITS, KNOWN_WORDS = 1 << 20, 512, 250_000
+BLOCK_IDS, RANK_BITS, KNOWN_WORDS = 1 << 20, 512, 800_000
 #: The id after each document.
 END = 2
 BLOCK = (
@@ -51,15 +52,15 @@ class WaveletMatrix:
     def of(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
         zeros, planes, ranks = [], [], []
         for shift in range(bits - 1, -1, -1):
-            bit = ((ids >> shift) & 1).astype(np.uint8)
-            packed = np.packbits(bit)
+            one = (ids >> shift & 1).astype(bool)
+            packed = np.packbits(one)
             padded = np.zeros(-(-len(packed) // (RANK_BITS // 8)) * (RANK_BITS // 8), dtype=np.uint8)
             padded[: len(packed)] = packed
             counts = np.bitwise_count(padded).reshape(-1, RANK_BITS // 8).sum(axis=1, dtype=np.int64)
             ranks.append((np.cumsum(counts) - counts).astype("<u4").tobytes())
             planes.append(packed.tobytes())
             zeros.append(len(ids) - int(counts.sum()))
-            ids = ids[np.argsort(bit, kind="stable")]
+            ids = np.concatenate([ids[~one], ids[one]])
         return cls(int(ids.size), zeros, planes, ranks)
 
     def _ones(self, level: int, at: int) -> int:
@@ -109,14 +110,28 @@ class WaveletMatrix:
     def unpack(self) -> np.ndarray:
         """All ids in order."""
         ids = np.zeros(self.n, dtype=np.uint32 if len(self.zeros) > 16 else np.uint16)
-        for shift, plane in enumerate(reversed(self.planes)):
-            bit = np.unpackbits(np.frombuffer(plane, dtype=np.uint8), count=self.n)
+        for shift, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros), strict=True)):
+            one = np.unpackbits(np.frombuffer(plane, dtype=np.uint8), count=self.n).astype(bool)
             above = np.empty_like(ids)
-            above[np.argsort(bit, kind="stable")] = ids
-            ids = above | bit.astype(ids.dtype) << shift
+            above[~one] = ids[:zeros]
+            above[one] = ids[zeros:] | ids.dtype.type(1 << shift)
+            ids = above
         return ids
 
 
+class Numbered(dict):
+    """Numbers words in order of first use; ``new`` lists those not encoded yet."""
+
+    def __init__(self):
+        super().__init__({"": 0})
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+
 class WordIds:
     """Ids of texts by the tokenizer, which encodes each distinct stretch
     between spaces and line breaks once. That fits tokenizers that drop white
@@ -129,28 +144,22 @@ class WordIds:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {"": 0}
+        self.known = Numbered()
         self.ids, self.starts = np.empty(0, dtype=np.uint32), np.zeros(2, dtype=np.int64)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, then the end id."""
         if len(self.known) > KNOWN_WORDS:
             self.forget()
-        known, new, split = self.known, [], []
+        split = []
         for text in texts:
             words = text.replace("\n", " ").split(" ")
-            at = [known.get(w, -1) for w in words]
-            if -1 in at:
-                for i, word in enumerate(words):
-                    if at[i] < 0 and (number := known.setdefault(word, len(known))) >= 0:
-                        if number == len(self.starts) - 1 + len(new):
-                            new.append(word)
-                        at[i] = number
-            split.append(np.array(at, dtype=np.int64))
-        if new:
-            ids = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
+            split.append(np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words)))
+        if self.known.new:
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(self.known.new, add_special_tokens=False)]
+            self.known.new.clear()
             self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum([len(x) for x in ids])]
-            self.ids = np.r_[self.ids, np.array([i for x in ids for i in x], dtype=np.uint32)]
+            self.ids = np.r_[self.ids, np.fromiter(itertools.chain.from_iterable(ids), dtype=np.uint32)]
         out = []
         for at in split:
             counts = self.starts[at + 1] - self.starts[at]
