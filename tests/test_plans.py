@@ -43,3 +43,8 @@ def test_provider_windows_are_partitioned(spark, data_root):
     text = plan_text(jobs.provider_weekly_trend(spark, f"{data_root}/sf0.001"))
     windows = [line for line in text.splitlines() if "Window [" in line]
     assert windows and all("contract_code" in w.split("],")[-1] or "contract_code" in w for w in windows)
+
+
+def test_workbook_cells_are_shuffled_once(spark, data_root):
+    text = plan_text(jobs.unpivot_sheet(spark, f"{data_root}/sf0.001"))
+    assert text.count("Exchange hashpartitioning(") == 1
