@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import functools
 import itertools
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -132,20 +134,89 @@ class Numbered(dict):
         return number
 
 
+#: How the tokenizer splits words, and the same for words of ASCII signs and Latin letters in lower case.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LATIN_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ɏ]+|[0-9]|[^0-9a-zß-öø-ɏ]+")
+#: Words of which every letter has one form in lower case and no other way to be composed.
+LATIN = re.compile(r"[!-~À-ÖØ-öø-įĲ-ɏ]+")
+
+
+class Table:
+    """Numbered strings and the ids of each."""
+
+    def __init__(self):
+        self.known = Numbered()
+        self.ids, self.starts = np.empty(0, dtype=np.uint32), np.zeros(2, dtype=np.int64)
+
+    def add(self, ids: np.ndarray, counts: np.ndarray) -> None:
+        self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum(counts)]
+        self.ids = np.r_[self.ids, ids.astype(np.uint32)]
+
+    def get(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all these strings in a row, and how many each has."""
+        counts = self.starts[numbers + 1] - self.starts[numbers]
+        ends = np.cumsum(counts)
+        return self.ids[np.repeat(self.starts[numbers] - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)], counts
+
+
 class WordIds:
     """Ids of texts by the tokenizer, which encodes each distinct stretch
     between spaces and line breaks once. That fits tokenizers that drop white
-    space and never join what it parts."""
+    space and never join what it parts. If the tokenizer splits words by
+    ``SPLIT`` and marks where one ends, their parts are remembered too, so that
+    a word and the same word before a comma are encoded once."""
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task one core
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
+        described = json.loads(tokenizer)
+        mark = described["model"].get("end_of_word_suffix")
+        splits = described["pre_tokenizer"].get("pretokenizers", [])
+        self.in_parts = bool(mark) and any(x.get("pattern", {}).get("Regex") == SPLIT for x in splits)
+        self.ends_part = np.zeros(1 << self.bits, dtype=bool)
+        self.ends_part[[i for token, i in self.tokenizer.get_vocab().items() if mark and token.endswith(mark)]] = True
         self.forget()
 
     def forget(self) -> None:
-        self.known = Numbered()
-        self.ids, self.starts = np.empty(0, dtype=np.uint32), np.zeros(2, dtype=np.int64)
+        self.words, self.parts = Table(), Table()
+        self.known = self.words.known
+
+    def _encode_parts(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words in a row, and how many each has."""
+        look_up, numbers, counts = self.parts.known.__getitem__, [], []
+        for word in words:
+            found = LATIN_SPLIT.findall(word.lower())
+            numbers += map(look_up, found)
+            counts.append(len(found))
+        if new := self.parts.known.new:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, dtype=np.int64)
+            ends = np.flatnonzero(self.ends_part[ids]) + 1
+            if len(ends) != len(new):
+                raise ValueError("the tokenizer splits words in another way")
+            new.clear()
+            self.parts.add(ids, np.diff(ends, prepend=0))
+        ids, sizes = self.parts.get(np.array(numbers, dtype=np.int64))
+        return ids, np.bincount(np.repeat(np.arange(len(words)), counts), sizes, len(words)).astype(np.int64)
+
+    def _learn(self) -> None:
+        """Encode the words that are new."""
+        new = self.known.new[:]
+        self.known.new.clear()
+        whole = [w for w in new if not self._simple(w)]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)]
+        ids = np.fromiter(itertools.chain.from_iterable(found), dtype=np.uint32)
+        counts = np.array([len(x) for x in found], dtype=np.int64)
+        if len(whole) < len(new):
+            simple = np.array([self._simple(w) for w in new])
+            more, more_counts = self._encode_parts([w for w, s in zip(new, simple, strict=True) if s])
+            own = np.r_[np.flatnonzero(~simple), np.flatnonzero(simple)]
+            ids = np.r_[ids, more][np.argsort(np.repeat(own, np.r_[counts, more_counts]), kind="stable")]
+            counts = np.r_[counts, more_counts][np.argsort(own)]
+        self.words.add(ids, counts)
+
+    def _simple(self, word: str) -> bool:
+        return self.in_parts and LATIN.fullmatch(word) is not None and "<|" not in word
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, then the end id."""
@@ -156,17 +227,8 @@ class WordIds:
             words = text.replace("\n", " ").split(" ")
             split.append(np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words)))
         if self.known.new:
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(self.known.new, add_special_tokens=False)]
-            self.known.new.clear()
-            self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum([len(x) for x in ids])]
-            self.ids = np.r_[self.ids, np.fromiter(itertools.chain.from_iterable(ids), dtype=np.uint32)]
-        out = []
-        for at in split:
-            counts = self.starts[at + 1] - self.starts[at]
-            ends = np.cumsum(counts)
-            places = np.repeat(self.starts[at] - ends + counts, counts) + np.arange(ends[-1])
-            out.append(np.append(self.ids[places], np.uint32(END)))
-        return out
+            self._learn()
+        return [np.append(self.words.get(at)[0], np.uint32(END)) for at in split]
 
 
 @functools.lru_cache(maxsize=1)

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
 import sentencepiece
@@ -45,6 +46,21 @@ def test_wavelet_matrix_answers_like_a_list():
         assert [matrix.find(token, n) for n in range(len(places) + 1)] == [*places, None]
 
 
+def test_word_ids_equal_the_library(texts):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        own = token_store.WordIds(file.read())
+    assert own.in_parts
+    pick = random.Random(3)
+    letters = ["a", "The", "ing", "É", "ß", "İ", "Σ", "ǅ", "e\u0301", "½", "7", "'s", "'LL", "'", "!", ",", "<|", "|>", "日", "\xa0", "\x1f", " ", "\n", "\t"]
+    made = ["".join(pick.choice(letters) for _ in range(pick.randint(1, 25))) for _ in range(4000)]
+    made += [t or "" for _, t in texts] + ["word word, word. Word", "<|endoftext|> <|startoftext|>x", "".join(map(chr, range(33, 0x250)))]
+    for start in range(0, len(made), 500):
+        some = made[start : start + 500]
+        assert [x.tolist() for x in own.encode(some)] == [library.encode(t, add_special_tokens=False).ids + [token_store.END] for t in some]
+
+
 def test_stored_ids_equal_the_tokenizer(spark, docs, no_docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
@@ -53,8 +69,8 @@ def test_stored_ids_equal_the_tokenizer(spark, docs, no_docs, texts):
     token_store.write_shards(docs, folder, tokenizer, block_ids=1000)
     rows = sorted(token_store.read_documents(spark, folder).collect(), key=lambda r: r.start)
     library = Tokenizer.from_file(path)
-    lengths = sorted(len(library.encode(t or "", add_special_tokens=False).ids) + 1 for _, t in texts)
-    assert sorted(r.n_tokens for r in rows) == lengths
+    ids = [np.array([*library.encode(t or "", add_special_tokens=False).ids, token_store.END], dtype="<u4") for _, t in texts]
+    assert sorted((r.n_tokens, r.ids_crc32) for r in rows) == sorted((len(x), zlib.crc32(x.tobytes())) for x in ids)
     assert [r.start for r in rows] == np.cumsum([0, *(r.n_tokens for r in rows[:-1])]).tolist()
     assert [r.doc_id or 0 for r in rows] == sorted(i or 0 for i, _ in texts)
     empty = new_folder(spark, "test-tokens")
