@@ -1,7 +1,7 @@
 """Remove passages that an earlier document has already.
 
 A passage is found by its windows of 13 words. Each window has an anchor, the
-least hash among the stretches of six words in it, so equal windows meet under
+least hash among the stretches of seven words in it, so equal windows meet under
 one anchor wherever they stand. The work is cut down step by step:
 
 1. Each document's anchors are brought together by hash. What no other document
@@ -31,11 +31,11 @@ from callmetrics.llm.shingles import SPACES, WORD_FACTOR, _powers, mixed
 from callmetrics.llm.storage import read_table, written
 
 #: Words of a window, and of the stretches of which one is its anchor.
-WINDOW, ANCHOR = 13, 6
+WINDOW, ANCHOR = 13, 7
 #: Bytes of text whose anchors, and whose stretches, one task brings together.
 ANCHOR_BYTES, STRETCH_BYTES = 32_000_000, 8_000_000
 #: Characters hashed at once, and words gathered before they are sent.
-TEXT_CHARACTERS, BLOCK_WORDS = 2_000_000, 3_000_000
+TEXT_CHARACTERS, BLOCK_WORDS = 2_000_000, 6_000_000
 #: The place of documents without an id: after all others.
 LAST = (1 << 63) - 1
 
@@ -102,8 +102,19 @@ def _batch(schema: str, *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list(columns), [f.split()[0] for f in schema.split(", ")])
 
 
-ANCHORS = "part int, anchors binary, rows binary, known binary"
-SHARED = "row long, anchors binary"
+def _short(hashes: np.ndarray) -> bytes:
+    """The lower 48 bits of each hash."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _from_short(raw: bytes) -> np.ndarray:
+    out = np.zeros((len(raw) // 6, 8), dtype=np.uint8)
+    out[:, :6] = np.frombuffer(raw, dtype=np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel()
+
+
+ANCHORS = "part int, anchors binary, known binary, places binary, rows binary"
+SHARED = "row long, anchor long"
 
 
 def shared_anchors(docs: DataFrame, parts: int, window: int) -> DataFrame:
@@ -125,7 +136,9 @@ def shared_anchors(docs: DataFrame, parts: int, window: int) -> DataFrame:
             order = np.argsort(part, kind="stable")
             cuts = np.flatnonzero(np.r_[True, np.diff(part[order]) != 0, True]) if len(part) else np.zeros(1, dtype=np.int64)
             cells = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            return _batch(ANCHORS, pa.array([part[c[0]] for c in cells], pa.int32()), *(pa.array([x[c].tobytes() for c in cells], pa.binary()) for x in (anchors, rows, known)))
+            own, places = zip(*(np.unique(rows[c], return_inverse=True) for c in cells), strict=True) if cells else ((), ())
+            columns = [anchors[c] for c in cells], [known[c] for c in cells], [x.astype("<u4") for x in places], own
+            return _batch(ANCHORS, pa.array([part[c[0]] for c in cells], pa.int32()), *(pa.array([x.tobytes() for x in c], pa.binary()) for c in columns))
 
         for batch in batches:
             rows = batch.column(0).to_numpy()
@@ -140,20 +153,20 @@ def shared_anchors(docs: DataFrame, parts: int, window: int) -> DataFrame:
             yield sent()
 
     def meet(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = [tuple(np.frombuffer(x, dtype=kind) for x, kind in zip(r, ("<u8", "<i8", "?"), strict=True)) for b in batches for r in zip(*(b[c].to_pylist() for c in ("anchors", "rows", "known")), strict=True)]
+        cells = []
+        for batch in batches:
+            for _, anchors, known, places, rows in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                rows = np.frombuffer(rows, dtype="<i8")[np.frombuffer(places, dtype="<u4")]
+                cells.append((np.frombuffer(anchors, dtype="<u8"), rows, np.frombuffer(known, dtype="?")))
         anchors, rows, known = (np.concatenate(x) for x in zip(*cells, strict=True))
         order = np.argsort(anchors, kind="stable")
         anchors, rows, known = anchors[order], rows[order], known[order]
         same = np.diff(anchors) == 0
         shared = known | np.r_[False, same] | np.r_[same, False]
-        anchors, rows = anchors[shared], rows[shared]
-        order = np.argsort(rows, kind="stable")
-        anchors, rows = anchors[order], rows[order]
-        cuts = np.flatnonzero(np.r_[True, np.diff(rows) != 0, True]) if len(rows) else np.zeros(1, dtype=np.int64)
-        yield _batch(SHARED, pa.array(rows[cuts[:-1]], pa.int64()), pa.array([anchors[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()))
+        yield _batch(SHARED, pa.array(rows[shared], pa.int64()), pa.array(anchors[shared].view(np.int64), pa.int64()))
 
     found = docs.select("row", "text").mapInArrow(spread, ANCHORS).groupBy("part").applyInArrow(meet, SHARED)
-    return found.groupBy("row").agg(F.collect_list("anchors").alias("shared"))
+    return found.groupBy("row").agg(F.collect_list("anchor").alias("shared"))
 
 
 class PassageIndex:
@@ -236,9 +249,11 @@ def first_documents(texts: DataFrame, parts: int, window: int) -> DataFrame:
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 cell = order[a:b]
                 known, codes = np.unique(words[_places(starts[at[cell]], lengths[at[cell]])], return_inverse=True)
-                rows.append((part[cell[0]], kept[cell], anchors[at[cell]], lengths[at[cell]].astype("<i4"), first[cell], last[cell], codes.astype("<u4" if len(known) > 65536 else "<u2"), known))
+                codes = codes.astype("<u4" if len(known) > 65536 else "<u2")
+                cells = kept[cell], anchors[at[cell]].astype("<u4"), lengths[at[cell]].astype("<i4"), first[cell], last[cell], codes
+                rows.append((part[cell[0]], *(x.tobytes() for x in cells), _short(known)))
             columns = list(zip(*rows, strict=True)) or [()] * 8
-            return _batch(CELLS, pa.array(columns[0], pa.int32()), *(pa.array([x.tobytes() for x in c], pa.binary()) for c in columns[1:]))
+            return _batch(CELLS, pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:]))
 
         for batch in batches:
             order_of = batch.column(0).to_numpy()
@@ -257,9 +272,9 @@ def first_documents(texts: DataFrame, parts: int, window: int) -> DataFrame:
         cells = []
         for batch in batches:
             for _, names, anchors, lengths, first, last, codes, known in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                known = np.frombuffer(known, dtype="<u8")
+                known = _from_short(known)
                 codes = np.frombuffer(codes, dtype="<u4" if len(known) > 65536 else "<u2")
-                cells.append((np.frombuffer(names, dtype="<u8"), np.frombuffer(anchors, dtype="<u8"), np.frombuffer(lengths, dtype="<i4").astype(np.int64), np.frombuffer(first, dtype="<i8"), np.frombuffer(last, dtype="<i8"), known[codes]))
+                cells.append((np.frombuffer(names, dtype="<u8"), np.frombuffer(anchors, dtype="<u4"), np.frombuffer(lengths, dtype="<i4").astype(np.int64), np.frombuffer(first, dtype="<i8"), np.frombuffer(last, dtype="<i8"), known[codes]))
         names, anchors, lengths, first_of, last_of, words = (np.concatenate(x) for x in zip(*cells, strict=True))
         del cells
         starts = np.cumsum(lengths) - lengths
@@ -297,10 +312,9 @@ def first_documents(texts: DataFrame, parts: int, window: int) -> DataFrame:
 def _shared_stretches(texts: list[str], shared: pa.Array, window: int) -> Stretches:
     """The stretches whose anchor other documents have."""
     found = Stretches(*hashed_words(texts), window)
-    known = [np.frombuffer(b"".join(x or ()), dtype="<u8") for x in shared.to_pylist()]
-    owner = np.repeat(np.arange(len(known)), [len(k) for k in known])
+    owner = np.repeat(np.arange(len(shared)), np.diff(shared.offsets.to_numpy()))
     mark = lambda anchors, text: mixed(anchors + text.astype(np.uint64))
-    return found.take(np.isin(mark(found.anchors, found.texts), mark(np.concatenate(known), owner)))
+    return found.take(np.isin(mark(found.anchors, found.texts), mark(shared.flatten().to_numpy().view(np.uint64), owner)))
 
 
 def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -308,10 +322,10 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
     of them are removed (``n_removed``), and the text that is ``kept``, its
     words joined by single spaces.
 
-    Removed are all words of a window of ``window`` words (6 or more) that also
+    Removed are all words of a window of ``window`` words (7 or more) that also
     stands in a document with a smaller id; windows are taken from the texts as
     given. Words are what ASCII white space parts, case and signs included, and
-    are compared by 64-bit hashes. A null, empty or blank text has no words.
+    are compared by hashes of 48 bits each. A null, empty or blank text has no words.
     Documents without an id come after all others. Rows with one id remove
     nothing from each other. Other columns are ignored."""
     if window < ANCHOR:
@@ -320,7 +334,7 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
     docs = docs.select("doc_id", "text", place.alias("place"), F.xxhash64("doc_id", "text").alias("row"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shared = shared_anchors(docs, -(-size // ANCHOR_BYTES) or 1, window)
-    texts = written(docs.join(shared, "row", "left"), "texts-and-anchors")
+    texts = written(docs.join(shared, "row", "left"), "texts-and-anchors", "zstd")
     open_texts = texts.where("shared is not null")
     size = open_texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     firsts = first_documents(open_texts, -(-size // STRETCH_BYTES) or 1, window)

@@ -35,7 +35,7 @@ def made_rows():
     return rows + rows[:20] + [(9, None), (10, ""), (11, " \n"), (12, "no " * 5000), (7, "no " * 40), (500, "b " * 12)]
 
 
-@pytest.mark.parametrize("window", [13, 6])
+@pytest.mark.parametrize("window", [13, 7])
 def test_removal_equals_a_plain_one(spark, monkeypatch, window):
     monkeypatch.setattr(repeated_passages, "ANCHOR_BYTES", 20_000)
     monkeypatch.setattr(repeated_passages, "STRETCH_BYTES", 20_000)
