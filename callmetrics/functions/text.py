@@ -56,8 +56,8 @@ def pct_label(value: ColumnOrName, places: int = 1, missing: str = MISSING_LABEL
 
 
 def points_label(value: ColumnOrName, places: int = 1, missing: str = MISSING_LABEL) -> Column:
-    """Signed percentage points: ``+1.5 pts``, ``-16.8 pts``."""
-    text = F.format_string(f"%+.{places}f pts", col_(value))
+    """Distance to a target in percentage points: ``-16.8pp vs target``."""
+    text = F.format_string(f"%.{places}fpp vs target", col_(value))
     return F.when(col_(value).isNull(), F.lit(missing)).otherwise(text)
 
 

@@ -19,11 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import reshape
-from .plans import dashboard, measures, publish, quality, reports
+from .plans import (
+    bulletin, dashboard, drilldown, feeds, forecast, measures, providers, publish, quality, reports, revisions, shortfall,
+)
 from .plans.model import clean_lines, daily_model, national_model, provider_dimension, weekly_model
 from .plans.store import ModelStore
 from .session import output_root
-from .sources.tables import read_daily_returns, read_provider_lookup, read_region_lookup, read_sheet_cells
+from .sources import workbooks
+from .sources.sinks import new_folder, write_table
+from .sources.tables import SHEET_CELLS_SCHEMA, read_daily_returns, read_provider_lookup, read_region_lookup, read_sheet_cells, read_table
 
 
 class Inputs:
@@ -65,6 +69,15 @@ class Inputs:
     def lines(self) -> DataFrame:
         return clean_lines(self.returns)
 
+    @cached_property
+    def dated_lines(self) -> DataFrame:
+        """Clean lines with the time they arrived."""
+        return clean_lines(self.returns, ["submitted_at"])
+
+    @cached_property
+    def weekly_with_region(self) -> DataFrame:
+        return dashboard.region_names_last(self.weekly, self.lookup_ordered)
+
     @cached_property
     def weekly(self) -> DataFrame:
         return self.store.weekly() if self.use_store else weekly_model(self.lines)
@@ -119,15 +132,13 @@ def export_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row describing a refresh: sizes, date range, providers, regions and quality counters."""
     i = Inputs(spark, source_dir)
-    return publish.load_summary(i.returns, i.lookup)
+    return publish.load_summary(spark, i.returns, i.lookup, i.root("summary"))
 
 
 def quarantine_invalid_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write lines failing validation, with reasons, to a quarantine table and
     return it."""
     i = Inputs(spark, source_dir)
-    from .sources.sinks import write_table
-
     path = i.root("quarantine")
     rejected = quality.quarantine_invalid_returns(i.returns)
     write_table(rejected, path)
@@ -564,3 +575,99 @@ def refresh_model_from_workbooks(spark, source_dir):
     daily provider table."""
     i = Inputs(spark, source_dir)
     return publish.refresh_from_workbooks(spark, i.cells, i.regions, i.root("workbook_model"))
+
+
+def scan_workbooks(spark, source_dir):
+    """Decode the uploaded workbook files into the cell table; uploads that are
+    no readable workbooks are listed in a table of their own."""
+    i = Inputs(spark, source_dir)
+    files = read_table(spark, source_dir, "workbook_files").withColumn("upload", F.col("workbook_id"))
+    pieces = workbooks.open_workbooks(files, new_folder(i.root("scan"), "workbooks"))
+    listed = f"{i.root('scan')}/unreadable_workbooks"
+    write_table(workbooks.unreadable_workbooks(pieces), listed)
+    print(f"{spark.read.parquet(listed).count()} unreadable workbooks, listed in {listed}")
+    return workbooks.workbook_cells(pieces).select(*SHEET_CELLS_SCHEMA.names)
+
+
+def load_uploaded_workbooks(spark, source_dir):
+    """Refresh the model from the uploaded workbook files; returns what each
+    upload delivered."""
+    i = Inputs(spark, source_dir)
+    return publish.load_uploaded_workbooks(spark, read_table(spark, source_dir, "workbook_files"), i.regions, i.root("upload_model"))
+
+
+# --- comparisons over time and between feeds -------------------------------------------------
+
+
+def reconcile_feeds(spark, source_dir):
+    """Compare submitted returns with workbooks per provider and metric; every
+    date on which they differ is written to a table with both values."""
+    i = Inputs(spark, source_dir)
+    path = new_folder(i.root("reconciliation"), "values")
+    feeds.feed_values(i.lines, i.cells).write.parquet(path)
+    values = spark.read.parquet(path)
+    write_table(feeds.differences(values), f"{i.root('reconciliation')}/differences")
+    return feeds.reconciliation(values)
+
+
+def published_figure_revisions(spark, source_dir):
+    """Each provider week as first published, a week after it ended, and as it
+    stands after late returns."""
+    return revisions.published_figure_revisions(Inputs(spark, source_dir).dated_lines)
+
+
+def publish_releases(spark, source_dir):
+    """Publish the weekly provider table as it stood at each month's end, as
+    releases that stay readable; returns how each differs from the one before."""
+    i = Inputs(spark, source_dir)
+    return revisions.publish_releases(spark, i.returns, i.dated_lines, i.root("releases"))
+
+
+def demand_forecast(spark, source_dir):
+    """Expected calls per provider for the coming week, and how such forecasts
+    did over the past half year."""
+    return forecast.demand_forecast(Inputs(spark, source_dir).weekly)
+
+
+def target_shortfall(spark, source_dir):
+    """Each provider's part in the shortfall against the answer target, largest
+    first in the running share."""
+    return shortfall.target_shortfall(Inputs(spark, source_dir).weekly)
+
+
+def measures_with_selection(spark, source_dir):
+    """Measures per provider for every region that can be selected in the
+    provider list."""
+    i = Inputs(spark, source_dir)
+    return drilldown.measures_with_selection(i.weekly, i.lookup)
+
+
+def performance_drilldown(spark, source_dir):
+    """Measures of the nation, regions and providers, by week and in total."""
+    return drilldown.performance_drilldown(Inputs(spark, source_dir).weekly_with_region)
+
+
+def providers_in_period(spark, source_dir):
+    """How many providers, and how many calls, stand behind any range of weeks;
+    answered from a summary by week and region that is stored."""
+    i = Inputs(spark, source_dir)
+    path = f"{i.root('periods')}/active_weeks"
+    write_table(drilldown.active_weeks(i.weekly_with_region), path)
+    return drilldown.providers_in_period(spark.read.parquet(path))
+
+
+def provider_history(spark, source_dir):
+    """One name and region of each provider at any time, with their dates."""
+    i = Inputs(spark, source_dir)
+    return providers.provider_history(i.dated_lines, i.regions)
+
+
+def demand_surges(spark, source_dir):
+    """Days with at least twice the usual calls of a provider, and how many
+    providers had one at once."""
+    return providers.demand_surges(Inputs(spark, source_dir).lines)
+
+
+def regional_bulletin(spark, source_dir):
+    """Weekly figures of each region as text."""
+    return bulletin.regional_bulletin(Inputs(spark, source_dir).weekly_with_region)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ..config import ALL_COUNTS, CALL_COUNTS, DAILY_KEYS, OUTCOME_COUNTS, PROVIDER_KEYS, WEEKLY_KEYS
@@ -33,26 +33,31 @@ def valid_count(value: Column) -> Column:
     return F.when(value >= 0, value)
 
 
-def dedupe_lines(returns: DataFrame) -> DataFrame:
+def dedupe_lines(returns: DataFrame, repeats: Observation | None = None) -> DataFrame:
     """Each ``line_id`` once. Reloaded copies carry identical values, so any
     copy may stand for the line. In batch the first row per id is kept with
     a ``row_number`` window, which Spark also applies inside each task before
     the shuffle (a partial window group limit), so copies loaded into the
     same file never cross the network; a stream uses stateful
-    ``dropDuplicates``."""
+    ``dropDuplicates``. ``repeats`` observes how many ids occur more than
+    once (``repeated_lines``)."""
     if returns.isStreaming:
         return returns.dropDuplicates(["line_id"])
     first = F.row_number().over(Window.partitionBy("line_id").orderBy("line_id"))
-    return returns.withColumn("__copy", first).filter(F.col("__copy") == 1).drop("__copy")
+    copies = returns.withColumn("__copy", first)
+    if repeats is not None:
+        copies = copies.observe(repeats, F.count_if(F.col("__copy") == 2).alias("repeated_lines"))
+    return copies.filter(F.col("__copy") == 1).drop("__copy")
 
 
-def clean_lines(returns: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
+def clean_lines(returns: DataFrame, extra: Iterable[str] = (), repeats: Observation | None = None) -> DataFrame:
     """Validated return lines: each line once, labels stripped of surrounding
     white space (null becomes ''), blank-code lines dropped, negative counts
     read as null, and the reporting week added. ``extra`` keeps further
-    input columns such as ``submitted_at`` or ``source_file``."""
+    input columns such as ``submitted_at`` or ``source_file``; ``repeats`` as
+    in ``dedupe_lines``."""
     keep = ["line_id", "date", *PROVIDER_KEYS, *ALL_COUNTS, *extra]
-    lines = dedupe_lines(returns.select(*dict.fromkeys(keep)))
+    lines = dedupe_lines(returns.select(*dict.fromkeys(keep)), repeats)
     cleaned = lines.select(
         "line_id",
         "date",

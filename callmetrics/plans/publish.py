@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,7 +13,8 @@ from ..config import CALL_COUNTS, DAILY_KEYS, DEFAULT_LAYOUT, SheetLayout
 from ..functions import week_ending
 from ..operators.reshape import pivot_metrics, workbook_observations
 from ..session import shared_dir
-from ..sources.sinks import export_csv, read_written, register, table_folder, write_table
+from ..sources.sinks import export_csv, new_folder, read_written, register, table_folder, write_table
+from ..sources.workbooks import open_workbooks, scan_workbooks, workbook_cells
 from .model import (
     DAILY_COLUMNS,
     NATIONAL_COLUMNS,
@@ -134,61 +135,48 @@ def publish_tables(spark: SparkSession, model: Model, root: str, written: bool =
 
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each table as a headed CSV folder under ``root`` and return the
-    number of data lines each holds, counted by reading the CSV back."""
+    number of rows that were written, counted on the way."""
     rows = []
     for name, df in tables.items():
-        path = table_folder(root, name)
-        cols = TABLE_COLUMNS.get(name, df.columns)
-        export_csv(df.select(*cols), path)
-        back = spark.read.option("header", True).option("multiLine", True).csv(path)
-        rows.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        written = Observation(f"export_{name}")
+        counted = df.select(*TABLE_COLUMNS.get(name, df.columns)).observe(written, F.count(F.lit(1)).alias("rows"))
+        export_csv(counted, table_folder(root, name))
+        rows.append((name, written.get["rows"]))
+    return spark.createDataFrame(rows, "table_name string, row_count long")
+
+
+def model_summary(daily: DataFrame, weekly: DataFrame) -> dict[str, object]:
+    """Sizes, dates, providers, regions and impossible weeks of written tables."""
+    days = daily.agg(F.count(F.lit(1)).alias("daily_rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    answered, abandoned = F.col("calls_answered"), F.col("calls_abandoned")
+    weeks = weekly.agg(
+        F.count(F.lit(1)).alias("weekly_rows"),
+        F.count_distinct("contract_code").alias("providers"),
+        F.count_distinct(F.nullif(F.col("region_code"), F.lit(""))).alias("regions"),
+        F.count_if((F.col("calls_answered_60s") > answered) | (answered + abandoned > F.col("calls_received"))).alias("impossible_weeks"),
+    )
+    return days.first().asDict() | weeks.first().asDict()
 
 
-def load_summary(returns: DataFrame, provider_lookup: DataFrame) -> DataFrame:
-    """One row describing a refresh: model sizes, date range, providers,
-    regions and data-quality counters."""
-    from ..operators.aggregates import attach_one_row
+SUMMARY = (
+    "daily_rows long, weekly_rows long, first_date date, last_date date, providers long, regions long, "
+    "repeated_lines long, lookup_duplicate_codes long, impossible_weeks long"
+)
 
-    lines = clean_lines(returns)
-    daily = daily_model(lines)
-    weekly = weekly_model(lines)
-    d = daily.agg(
-        F.count(F.lit(1)).alias("daily_rows"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-    )
-    # Each distinct count is its own group-by, so no daily row is expanded.
-    providers = daily.select("contract_code").distinct().agg(F.count(F.lit(1)).alias("providers"))
-    regions = (
-        daily.select(F.nullif(F.col("region_code"), F.lit("")).alias("r")).filter(F.col("r").isNotNull()).distinct()
-        .agg(F.count(F.lit(1)).alias("regions"))
-    )
-    w = weekly.agg(
-        F.count(F.lit(1)).alias("weekly_rows"),
-        F.count_if(
-            (F.col("calls_answered_60s") > F.col("calls_answered"))
-            | (F.col("calls_answered") + F.col("calls_abandoned") > F.col("calls_received"))
-        ).alias("impossible_weeks"),
-    )
-    repeated = (
-        returns.groupBy("line_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-        .agg(F.count(F.lit(1)).alias("repeated_lines"))
-    )
-    dup_codes = (
-        provider_lookup.groupBy("contract_code").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-        .agg(F.count(F.lit(1)).alias("lookup_duplicate_codes"))
-    )
-    one = d
-    for other in (providers, regions, w, repeated, dup_codes):
-        one = attach_one_row(one, other)
-    return one.select(
-        "daily_rows", "weekly_rows", "first_date", "last_date", "providers", "regions",
-        "repeated_lines", "lookup_duplicate_codes", "impossible_weeks",
-    )
+
+def load_summary(spark: SparkSession, returns: DataFrame, provider_lookup: DataFrame, root: str) -> DataFrame:
+    """One row describing a refresh: model sizes, date range, providers,
+    regions and data-quality counters. The lines are read once: repeated ones
+    are counted while the daily rows are written under ``root``, and all else
+    comes from what was written."""
+    repeats = Observation("repeated_lines")
+    path = table_folder(root, "daily_rows")
+    write_table(daily_model(clean_lines(returns, repeats=repeats)), path)
+    daily = read_written(spark, path, TABLE_SCHEMAS["daily_metrics"], TABLE_COLUMNS["daily_metrics"])
+    listed = provider_lookup.groupBy("contract_code").agg(F.count(F.lit(1)).alias("n")).agg(F.count_if(F.col("n") > 1).alias("lookup_duplicate_codes"))
+    found = model_summary(daily, weekly_model(daily)) | listed.first().asDict() | repeats.get
+    columns = [f.split()[0] for f in SUMMARY.split(", ")]
+    return spark.createDataFrame([tuple(found[c] for c in columns)], SUMMARY)
 
 
 # --- workbooks ------------------------------------------------------------------
@@ -246,6 +234,12 @@ def refresh_from_workbooks(
         raise FileNotFoundError("no workbook with a metric sheet was found")
     shared_dir(spark)
     obs = workbook_observations(cells, layout).checkpoint()
+    return refresh_from_observations(spark, obs, regions, root, report).select(*WORKBOOK_DAILY_COLUMNS)
+
+
+def refresh_from_observations(spark: SparkSession, obs: DataFrame, regions: DataFrame, root: str, report=print) -> DataFrame:
+    """Replace all five tables under ``root`` by those that the observations
+    give, and return the daily table; see ``refresh_from_workbooks``."""
     no_outcomes = {"referred_ambulance": F.lit(None).cast("long"), "recommended_etc": F.lit(None).cast("long")}
     daily = write_model_table(
         spark, root, "daily_metrics", add_kpis(daily_from_observations(obs).withColumns(no_outcomes))
@@ -255,18 +249,14 @@ def refresh_from_workbooks(
     providers = write_model_table(spark, root, "providers", provider_dimension(weekly, regions))
     region_table = write_model_table(spark, root, "regions", regions.select("region_code", "region_name"))
     counts = publish_tables(spark, Model(daily, weekly, national, providers, region_table), root, written=True)
-    per_sheet = obs.groupBy("sheet").agg(F.count(F.lit(1)).alias("observations")).orderBy("sheet")
-    for row in per_sheet.collect():
+    for row in obs.groupBy("sheet").agg(F.count(F.lit(1)).alias("observations")).orderBy("sheet").collect():
         report(f"{row['sheet']}: {row['observations']} observations")
     for row in counts.collect():
         report(f"{row['table_name']}: {row['row_count']} rows")
-    span = daily.agg(
-        F.min("date").alias("first"), F.max("date").alias("last"), F.count_distinct("contract_code").alias("providers"),
-        F.count_distinct("region_code").alias("regions"),
-    ).first()
-    report(f"dates: {span['first']} to {span['last']}")
-    report(f"{span['providers']} providers in {span['regions']} regions")
-    return daily.select(*WORKBOOK_DAILY_COLUMNS)
+    found = model_summary(daily, weekly)
+    report(f"dates: {found['first_date']} to {found['last_date']}")
+    report(f"{found['providers']} providers in {found['regions']} regions, {found['impossible_weeks']} impossible weeks")
+    return daily
 
 
 def refresh_from_workbook_files(
@@ -279,8 +269,33 @@ def refresh_from_workbook_files(
 ) -> DataFrame:
     """Full refresh straight from .xlsx files under ``path``: only the four
     metric sheets are decoded, on the executors, then refreshed as above."""
-    from ..sources.workbooks import scan_workbooks
-
     sheets = list(layout.single_metric_sheets) + [layout.banded_sheet]
-    cells = scan_workbooks(spark, path, sheets)
+    cells = scan_workbooks(spark, path, new_folder(root, "workbooks"), sheets)
     return refresh_from_workbooks(spark, cells, regions, root, layout, report)
+
+
+def load_uploaded_workbooks(
+    spark: SparkSession, uploads: DataFrame, regions: DataFrame, root: str, layout: SheetLayout = DEFAULT_LAYOUT, report=print
+) -> DataFrame:
+    """Refresh the model from uploaded workbooks (``workbook_id``, ``file``,
+    ``content``), and return what each upload delivered: whether it could be
+    read, observations per metric sheet, providers and dates. Unreadable
+    uploads stop nothing; no upload at all is an error."""
+    if uploads.isEmpty():
+        raise FileNotFoundError("there is no uploaded workbook")
+    sheets = list(layout.single_metric_sheets) + [layout.banded_sheet]
+    files = uploads.withColumn("upload", F.col("workbook_id").cast("string"))
+    pieces = open_workbooks(files, new_folder(root, "workbooks"), sheets)
+    # Files are told apart by their upload, whatever their names.
+    obs = workbook_observations(workbook_cells(pieces).withColumn("file", F.col("upload")).drop("upload"), layout).checkpoint()
+    refresh_from_observations(spark, obs, regions, root, report)
+    names = {**{code: sheet for sheet, code in layout.single_metric_sheets.items()}, "A03": layout.banded_sheet}
+    rows = {"received_rows": "A01", "abandoned_rows": "B02", "triaged_rows": "C01", "answered_rows": "A03"}
+    found = obs.groupBy(F.col("file").alias("upload")).agg(
+        *[F.count_if(F.col("sheet") == names[code]).alias(name) for name, code in rows.items()],
+        F.count_distinct("contract_code").alias("providers"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+    )
+    readable = pieces.where("kind in ('readable', 'unreadable')").select("upload", "file", (F.col("kind") == "readable").alias("readable"))
+    return readable.join(found, "upload", "left").fillna(0, [*rows, "providers"]).select(
+        F.col("upload").cast("long").alias("workbook_id"), "file", "readable", *rows, "providers", "first_date", "last_date"
+    )

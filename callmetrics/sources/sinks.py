@@ -10,6 +10,7 @@ week lands in few files; adaptive execution splits a large week over tasks.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -90,3 +91,8 @@ def scan_returns_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def table_folder(root: str, name: str) -> str:
     return os.path.join(root, name)
+
+
+def new_folder(root: str, purpose: str) -> str:
+    """A folder under ``root`` that no other run uses."""
+    return os.path.join(root, f"{purpose}-{uuid.uuid4().hex}")

@@ -62,7 +62,16 @@ REGION_LOOKUP_SCHEMA = T.StructType(
     ]
 )
 
+WORKBOOK_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("workbook_id", T.LongType()),
+        T.StructField("file", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
+    "workbook_files": WORKBOOK_FILES_SCHEMA,
     "daily_returns": DAILY_RETURNS_SCHEMA,
     "sheet_cells": SHEET_CELLS_SCHEMA,
     "provider_lookup": PROVIDER_LOOKUP_SCHEMA,

@@ -1,78 +1,133 @@
 import datetime as dt
+import io
 import os
+import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from callmetrics.sources.tables import read_sheet_cells
-from callmetrics.sources.workbooks import column_index, decode_workbook, scan_workbooks, serial_to_date
+from callmetrics import jobs
+from callmetrics.plans import publish
+from callmetrics.sources.sinks import new_folder
+from callmetrics.sources.tables import SHEET_CELLS_SCHEMA, read_region_lookup, read_sheet_cells, read_table
+from callmetrics.sources.workbooks import (
+    column_index, open_workbooks, scan_workbooks, serial_to_date, shows_date, unreadable_workbooks, workbook_cells,
+)
+from plain_xlsx import plain_cells
 from xlsx_writer import write_xlsx
 
 
-def test_serial_dates_in_both_systems():
-    assert serial_to_date(45292, False) == dt.date(2024, 1, 1)
-    assert serial_to_date(61, False) == dt.date(1900, 3, 1)
-    assert serial_to_date(43830, True) == dt.date(2024, 1, 1)
-    assert serial_to_date(45292.75, False) == dt.date(2024, 1, 1)
+def uploads_df(spark, contents):
+    return spark.createDataFrame([(str(i), f"book{i}.xlsx", c) for i, c in enumerate(contents)], "upload string, file string, content binary")
 
 
-def test_column_letters():
-    assert [column_index(s) for s in ("A", "Z", "AA", "AZ", "BA")] == [0, 25, 26, 51, 52]
+def test_serial_dates_in_both_systems(spark):
+    rows = [(45292.0, False), (61.0, False), (43830.0, True), (45292.75, False), (None, False)]
+    found = spark.createDataFrame(rows, "serial double, old boolean").select(serial_to_date(F.col("serial"), F.col("old"))).collect()
+    assert [r[0] for r in found] == [dt.date(2024, 1, 1), dt.date(1900, 3, 1), dt.date(2024, 1, 1), dt.date(2024, 1, 1), None]
 
 
-def test_decodes_kinds_and_filters_sheets(scratch):
-    # A small workbook made up for the test, in the 1904 date system.
-    path = os.path.join(scratch, "book.xlsx")
-    cells = [(12, 6, "text", "A03 answered", None, None), (13, 5, "date", None, None, dt.date(2024, 1, 7)),
-             (16, 2, "text", " P1 ", None, None), (16, 5, "number", None, 12.9, None), (16, 6, "bool", None, 1.0, None)]
-    write_xlsx(path, {"Calls Received": cells, "Contents": [(0, 0, "text", "index", None, None)]}, date1904=True,
-               inline_text=True)
-    with open(path, "rb") as f:
-        rows = decode_workbook("book.xlsx", f.read(), ["Calls Received"])
-    got = sorted((r[2], r[3], r[4], r[5], r[6], r[7]) for r in rows)
-    assert got == sorted((r, c, k, t, n, d) for r, c, k, t, n, d in cells)
+def test_column_letters(spark):
+    found = spark.createDataFrame([(r,) for r in ("A1", "Z9", "AA10", "AZ2", "BA3", "XFD1")], "r string").select(column_index(F.col("r"))).collect()
+    assert [r[0] for r in found] == [0, 25, 26, 51, 52, 16383]
 
 
-def test_round_trip_of_sample_workbooks(spark, data_root, scratch):
-    cells = read_sheet_cells(spark, f"{data_root}/sf0.001")
-    rows = cells.collect()
-    by_file: dict[str, dict[str, list]] = {}
-    for r in rows:
-        by_file.setdefault(r["file"], {}).setdefault(r["sheet"], []).append(
-            (r["row"], r["col"], r["kind"], r["text"], r["number"], r["date"]))
-    for file, sheets in by_file.items():
-        write_xlsx(os.path.join(scratch, file), sheets)
-    scanned = scan_workbooks(spark, scratch)
-    assert scanned.schema == cells.schema
-    assert sorted(scanned.collect()) == sorted(rows)
-    only = scan_workbooks(spark, scratch, ["Calls Received"]).agg(F.countDistinct("sheet")).first()[0]
-    assert only == 1
+@pytest.mark.parametrize("code, expected", [
+    ("dd/mm/yyyy", True), ("mmmm", True), ("h:mm", False), ("[h]:mm:ss", False), ("mm:ss.0", False), ("h:mm AM/PM", False),
+    ("d h:mm", True), ('0.0" days"', False), ("#,##0;[Red]-#,##0", False), (r"0\d", False), ("_-* #,##0_-", False), ("General", False),
+    ("yyyy", True), ("hh:mm dd/mm", True),
+])
+def test_formats_that_show_a_date(code, expected):
+    assert shows_date(164, code) is expected
 
 
-def test_refresh_from_files_matches_refresh_from_cells(spark, data_root, scratch):
-    from callmetrics.plans.publish import refresh_from_workbook_files, workbook_daily
-    from callmetrics.sources.tables import read_region_lookup
+def test_built_in_formats():
+    assert [i for i in range(50) if shows_date(i)] == [14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 36]
 
-    cells = read_sheet_cells(spark, f"{data_root}/sf0.001")
+
+@pytest.mark.parametrize("piece_bytes", [5000, 1_000_000])
+def test_cells_equal_a_plain_decoder(spark, data_root, scratch, piece_bytes):
+    files = read_table(spark, f"{data_root}/odd", "workbook_files").withColumn("upload", F.col("workbook_id")).limit(5)
+    pieces = open_workbooks(files, f"{scratch}/pieces", piece_bytes=piece_bytes)
+    found = workbook_cells(pieces).select(*SHEET_CELLS_SCHEMA.names)
+    assert found.dtypes == spark.createDataFrame([], SHEET_CELLS_SCHEMA).dtypes
+    expected = [c for r in files.collect() for c in plain_cells(r["file"], bytes(r["content"]))]
+    key = lambda r: tuple(r)[:4]
+    assert sorted(map(tuple, found.collect()), key=key) == sorted(expected, key=key)
+
+
+def test_one_sheet_in_many_pieces(spark, scratch):
+    # A workbook made up for the test: every kind of cell, in the 1904 date system.
+    cells = [(r, c, "text", f" r{r} & <c{c}> ", None, None) for r in range(40) for c in range(3)]
+    cells += [(50, 5, "date", None, None, dt.date(2024, 1, 7)), (50, 6, "number", None, 12.9, None), (50, 7, "bool", None, 1.0, None)]
+    for inline in (False, True):
+        path = f"{scratch}/{inline}.xlsx"
+        write_xlsx(path, {"Calls Received": cells, "Contents": [(0, 0, "text", "null", None, None)]}, date1904=True, inline_text=inline)
+        with open(path, "rb") as f:
+            pieces = open_workbooks(uploads_df(spark, [f.read()]), f"{scratch}/pieces{inline}", piece_bytes=300)
+        assert pieces.count() > 10
+        found = workbook_cells(pieces).collect()
+        assert sorted(tuple(r)[3:] for r in found if r.sheet == "Calls Received") == sorted(cells)
+        assert [r.text for r in found if r.sheet == "Contents"] == ["null"]
+
+
+def test_broken_files_are_reported_and_stop_nothing(spark, scratch):
+    path = f"{scratch}/good.xlsx"
+    write_xlsx(path, {"Calls Received": [(0, 0, "text", "x", None, None)]})
+    with open(path, "rb") as f:
+        good = f.read()
+    other = io.BytesIO()
+    with zipfile.ZipFile(other, "w") as archive:
+        archive.writestr("readme.txt", "no workbook")
+    damaged = bytearray(good)
+    damaged[60] ^= 255  # deliberately corrupted for the test
+    pieces = open_workbooks(uploads_df(spark, [good, good[:-30], b"", b"<html></html>", other.getvalue(), bytes(damaged)]), f"{scratch}/pieces")
+    assert sorted(r.upload for r in unreadable_workbooks(pieces).collect()) == ["1", "2", "3", "4", "5"]
+    assert [r.upload for r in workbook_cells(pieces).collect()] == ["0"]
+
+
+def write_books(cells, folder):
+    os.makedirs(folder)
     by_file: dict[str, dict[str, list]] = {}
     for r in cells.collect():
-        by_file.setdefault(r["file"], {}).setdefault(r["sheet"], []).append(
-            (r["row"], r["col"], r["kind"], r["text"], r["number"], r["date"]))
-    books = os.path.join(scratch, "books")
-    os.makedirs(books)
+        by_file.setdefault(r["file"], {}).setdefault(r["sheet"], []).append((r["row"], r["col"], r["kind"], r["text"], r["number"], r["date"]))
     for file, sheets in by_file.items():
-        write_xlsx(os.path.join(books, file), sheets)
-    regions = read_region_lookup(spark, f"{data_root}/sf0.001")
-    daily = refresh_from_workbook_files(spark, books, regions, os.path.join(scratch, "model"), report=lambda _: None)
-    assert sorted(daily.collect()) == sorted(workbook_daily(cells).collect())
-
+        write_xlsx(os.path.join(folder, file), sheets)
 
-def test_refresh_fails_without_workbooks(spark, scratch):
-    import pytest
 
-    from callmetrics.plans.publish import refresh_from_workbooks
+def test_files_written_from_cells_give_them_back(spark, data_root, scratch):
+    cells = read_sheet_cells(spark, f"{data_root}/sf0.001")
+    write_books(cells, f"{scratch}/books")
+    assert sorted(scan_workbooks(spark, f"{scratch}/books", f"{scratch}/a").collect()) == sorted(cells.collect())
+    only = scan_workbooks(spark, f"{scratch}/books", f"{scratch}/b", ["Calls Received"])
+    assert only.agg(F.countDistinct("sheet")).first()[0] == 1
+    regions, said = read_region_lookup(spark, f"{data_root}/sf0.001"), []
+    daily = publish.refresh_from_workbook_files(spark, f"{scratch}/books", regions, f"{scratch}/model", report=said.append)
+    assert sorted(daily.collect()) == sorted(publish.workbook_daily(cells).collect())
+    weekly = publish.weekly_model(daily.withColumns({c: F.lit(None).cast("long") for c in ("referred_ambulance", "recommended_etc")}))
+    named = weekly.where("region_code != ''").select("region_code").distinct().count()
+    impossible = weekly.where("calls_answered_60s > calls_answered or calls_answered + calls_abandoned > calls_received").count()
+    assert f"in {named} regions, {impossible} impossible weeks" in said[-1]
+
+
+def test_uploads_report_what_they_delivered(spark, data_root):
+    found = {r.workbook_id: r for r in jobs.load_uploaded_workbooks(spark, f"{data_root}/odd").collect()}
+    uploads = read_table(spark, f"{data_root}/odd", "workbook_files").collect()
+    assert {i: r.file for i, r in found.items()} == {r.workbook_id: r.file for r in uploads}
+    for r in uploads:
+        cells = plain_cells(r.file, bytes(r.content))
+        assert found[r.workbook_id].readable == bool(cells)
+        sheet = {c[2:4]: c for c in cells if c[1] == "Calls Received"}
+        codes = {row for (row, col), c in sheet.items() if col == 2 and row >= 16 and (c[5] or str(c[6])).strip()}
+        days = {col for (row, col), c in sheet.items() if row == 13 and col >= 5 and c[4] == "date"}
+        values = [c for (row, col), c in sheet.items() if row in codes and col in days and c[4] in ("number", "bool") and c[6] >= 0]
+        assert found[r.workbook_id].received_rows == len(values)
+    assert sum(r.providers for r in found.values() if not r.readable) == 0
 
-    from callmetrics.sources.tables import SHEET_CELLS_SCHEMA
 
+def test_refresh_fails_without_workbooks(spark, scratch):
     empty = spark.createDataFrame([], SHEET_CELLS_SCHEMA)
     with pytest.raises(FileNotFoundError):
-        refresh_from_workbooks(spark, empty, empty.select("sheet", "file"), scratch)
+        publish.refresh_from_workbooks(spark, empty, empty.select("sheet", "file"), scratch)
+    with pytest.raises(FileNotFoundError):
+        publish.load_uploaded_workbooks(spark, spark.createDataFrame([], "workbook_id long, file string, content binary"), empty, new_folder(scratch, "x"))
