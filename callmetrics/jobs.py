@@ -118,8 +118,7 @@ def build_national_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the five model tables, register them for SQL and count rows."""
     i = Inputs(spark, source_dir)
-    model = publish.publish_returns_model(spark, i.returns, i.regions, i.root("published"))
-    return publish.publish_tables(spark, model, i.root("published"), written=True)
+    return publish.publish_version(spark, i.returns, i.regions, i.root("published"))
 
 
 def export_csv(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -129,6 +128,15 @@ def export_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish.export_tables(spark, model.tables(), i.root("csv"))
 
 
+def verify_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the five model tables as CSV, read the files back and tell
+    whether they hold the same rows."""
+    i = Inputs(spark, source_dir)
+    tables = publish.publish_returns_model(spark, i.returns, i.regions, i.root("verified_model")).tables()
+    publish.export_tables(spark, tables, i.root("verified_csv"))
+    return publish.verify_csv_export(spark, tables, i.root("verified_csv"))
+
+
 def load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row describing a refresh: sizes, date range, providers, regions and quality counters."""
     i = Inputs(spark, source_dir)

@@ -4,7 +4,7 @@ its job returns, as plainly as it can be said; the tests compare both."""
 
 from __future__ import annotations
 
-from .reference_sql import MODEL_CTES, UNPIVOT_BANDED_SHEET_SQL, UNPIVOT_SHEET_SQL
+from .reference_sql import MODEL_CTES, PUBLISH_TABLES_SQL, UNPIVOT_BANDED_SHEET_SQL, UNPIVOT_SHEET_SQL
 
 _FIVE = ("calls_received", "calls_answered", "calls_answered_60s", "calls_abandoned", "calls_triaged")
 _SUMS = ", ".join(f"CAST(sum({c}) AS BIGINT) AS {c}" for c in _FIVE)
@@ -130,7 +130,10 @@ SELECT release_date, count(new) AS weekly_rows, CAST(coalesce(sum(calls_received
   count(*) FILTER (WHERE new) AS new_rows, count(*) FILTER (WHERE changed) AS changed_rows
 FROM months LEFT JOIN compared USING (release_date) GROUP BY ALL"""
 
+VERIFY_CSV_EXPORT_SQL = f"SELECT *, true AS same_rows FROM ({PUBLISH_TABLES_SQL})"
+
 COMPARISON_SQL: dict[str, str] = {
+    "verify_csv_export": VERIFY_CSV_EXPORT_SQL,
     "reconcile_feeds": RECONCILE_FEEDS_SQL,
     "published_figure_revisions": PUBLISHED_FIGURE_REVISIONS_SQL,
     "publish_releases": PUBLISH_RELEASES_SQL,

@@ -3,6 +3,7 @@ the five tables, export them as CSV and summarise a load."""
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,7 +14,7 @@ from ..config import CALL_COUNTS, DAILY_KEYS, DEFAULT_LAYOUT, SheetLayout
 from ..functions import week_ending
 from ..operators.reshape import pivot_metrics, workbook_observations
 from ..session import shared_dir
-from ..sources.sinks import export_csv, new_folder, read_written, register, table_folder, write_table
+from ..sources.sinks import export_csv, new_folder, read_written, register, scan_csv, table_folder, write_table
 from ..sources.workbooks import open_workbooks, scan_workbooks, workbook_cells
 from .model import (
     DAILY_COLUMNS,
@@ -133,6 +134,59 @@ def publish_tables(spark: SparkSession, model: Model, root: str, written: bool =
     return out
 
 
+VERSION_SCHEMA = "version long, folder string"
+
+
+def published_folder(spark: SparkSession, root: str) -> str | None:
+    """The folder of the tables that readers see now; None before the first."""
+    try:
+        last = spark.read.schema(VERSION_SCHEMA).parquet(table_folder(root, "versions")).orderBy(F.desc("version")).first()
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error):
+            return None
+        raise
+    return last["folder"] if last else None
+
+
+def publish_version(spark: SparkSession, returns: DataFrame, regions: DataFrame, root: str) -> DataFrame:
+    """Build the five tables in a folder of their own and only then point
+    readers to it, by one row added to the list of versions. Until that moment
+    they see the tables published before, whole, and a refresh that stops
+    half-way changes nothing for them. Earlier versions stay for whoever still
+    reads them. Returns row counts as ``publish_tables`` does."""
+    folder = new_folder(root, "version")
+    model = publish_returns_model(spark, returns, regions, folder)
+    counts = publish_tables(spark, model, folder, written=True)
+    versions = spark.createDataFrame([(time.time_ns(), folder)], VERSION_SCHEMA)
+    versions.coalesce(1).write.mode("append").parquet(table_folder(root, "versions"))
+    return counts
+
+
+def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One of the five tables as published last."""
+    folder = published_folder(spark, root)
+    if folder is None:
+        raise LookupError("no tables have been published yet")
+    return read_written(spark, table_folder(folder, name), TABLE_SCHEMAS[name], TABLE_COLUMNS[name])
+
+
+def verify_csv_export(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+    """Read the CSV folders under ``root`` back and compare them with the tables
+    they were written from: the number of rows read, and whether they hold the
+    same rows, however often each occurs. Rows are compared by sums of hashes,
+    so nothing is sorted or shuffled."""
+    out = None
+    for name, df in tables.items():
+        table = df.select(*TABLE_COLUMNS[name])
+        back = scan_csv(spark, table_folder(root, name), T.StructType([TABLE_SCHEMAS[name][c] for c in table.columns]))
+        digest = lambda rows: rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("h"))
+        found = digest(back).select(F.lit(name).alias("table_name"), F.col("n").alias("row_count"), F.struct("n", "h").alias("read"))
+        written = digest(table).select(F.struct("n", "h").alias("w")).scalar()
+        row = found.select("table_name", "row_count", F.col("read").eqNullSafe(written).alias("same_rows"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each table as a headed CSV folder under ``root`` and return the
     number of rows that were written, counted on the way."""

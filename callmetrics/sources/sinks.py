@@ -15,8 +15,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from .tables import DAILY_RETURNS_SCHEMA
-
 
 def write_table(
     df: DataFrame,
@@ -84,11 +82,6 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
-def scan_returns_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Return lines delivered as CSV, typed like the Parquet returns."""
-    return scan_csv(spark, path, DAILY_RETURNS_SCHEMA)
-
-
 def table_folder(root: str, name: str) -> str:
     return os.path.join(root, name)
 

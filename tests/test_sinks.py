@@ -3,6 +3,8 @@ import pathlib
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from builders import line, regions_df, returns_df
 from callmetrics.plans import publish
 from callmetrics.sources.sinks import export_csv, scan_csv, write_table
@@ -49,3 +51,33 @@ def test_a_large_week_is_written_by_several_tasks(spark, scratch):
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
     assert len(list(pathlib.Path(scratch, "weeks").glob("week_ending=*/*.parquet"))) > 1
+
+
+def test_readers_keep_the_old_tables_until_all_new_ones_are_written(spark, scratch, monkeypatch):
+    with pytest.raises(LookupError):
+        publish.read_published(spark, scratch, "weekly_metrics")
+    returns = returns_df(spark, [line("2024-01-01", "P1")])
+    publish.publish_version(spark, returns, regions_df(spark), scratch)
+    before = publish.read_published(spark, scratch, "weekly_metrics").collect()
+    write, more = publish.write_table, returns.unionByName(returns_df(spark, [line("2024-01-09", "P2")]))
+
+    def stops_at_the_national_table(df, path, *args, **options):
+        if path.endswith("national_weekly"):
+            raise OSError("stopped")
+        write(df, path, *args, **options)
+
+    monkeypatch.setattr(publish, "write_table", stops_at_the_national_table)
+    with pytest.raises(OSError):
+        publish.publish_version(spark, more, regions_df(spark), scratch)
+    assert publish.read_published(spark, scratch, "weekly_metrics").collect() == before
+    monkeypatch.undo()
+    publish.publish_version(spark, more, regions_df(spark), scratch)
+    assert publish.read_published(spark, scratch, "weekly_metrics").count() == 2
+
+
+def test_verification_notices_a_changed_file(spark, scratch):
+    regions = regions_df(spark)
+    publish.export_tables(spark, {"regions": regions}, scratch)
+    assert [tuple(r) for r in publish.verify_csv_export(spark, {"regions": regions}, scratch).collect()] == [("regions", 3, True)]
+    publish.export_tables(spark, {"regions": regions.withColumn("region_name", F.lower("region_name"))}, scratch)
+    assert [tuple(r) for r in publish.verify_csv_export(spark, {"regions": regions}, scratch).collect()] == [("regions", 3, False)]
