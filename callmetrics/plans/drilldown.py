@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..config import CALL_COUNTS, DEFAULT_BANDS, DEFAULT_TARGETS
 from ..functions import gap_to_target, rag_high, safe_pct, share_pct, target_status
+from ..operators.aggregates import summed
 
 
 def rate_measures(target: float = DEFAULT_TARGETS.answer_60s) -> dict[str, Column]:
@@ -29,7 +30,7 @@ def measures_with_selection(weekly: DataFrame, lookup: DataFrame) -> DataFrame:
     provider list: a code belongs to all regions that it is listed under. Codes
     are summed before they meet the list, so its repeats multiply nothing."""
     chosen = lookup.where("region_name is not null").select(F.col("region_name").alias("selected_region"), "contract_code").distinct()
-    totals = weekly.groupBy("contract_code").agg(*[F.sum(c).alias(c) for c in CALL_COUNTS])
+    totals = weekly.groupBy("contract_code").agg(*summed(*CALL_COUNTS))
     return chosen.join(totals, "contract_code").select("selected_region", "contract_code", *CALL_COUNTS, *[c.alias(n) for n, c in rate_measures().items()])
 
 
@@ -40,10 +41,10 @@ def performance_drilldown(weekly: DataFrame) -> DataFrame:
     own with a null name, which the ``level`` tells from a total."""
     region, code, week = "region_name", "contract_code", "week_ending"
     sets = [[], [region], [region, code]]
-    rows = weekly.groupBy(region, code, week).agg(*[F.sum(c).alias(c) for c in CALL_COUNTS])
+    rows = weekly.groupBy(region, code, week).agg(*summed(*CALL_COUNTS))
     grouped = rows.groupingSets([[*s, *w] for s in sets for w in ([], [week])], region, code, week).agg(
         F.grouping(region).alias("all_regions"), F.grouping(code).alias("all_codes"),
-        F.count_distinct(F.col("contract_code")).alias("providers"), *[F.sum(c).alias(c) for c in CALL_COUNTS],
+        F.count_distinct(F.col("contract_code")).alias("providers"), *summed(*CALL_COUNTS),
     )
     level = F.when(F.col("all_codes") == 0, "provider").when(F.col("all_regions") == 0, "region").otherwise("nation")
     measures = rate_measures()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_TARGETS
 from ..functions import idiv
-from ..operators.aggregates import attach_one_row
+from ..operators.aggregates import attach_one_row, summed
 from ..operators.running import running_total
 
 
@@ -18,7 +18,7 @@ def target_shortfall(weekly: DataFrame, target: float = DEFAULT_TARGETS.answer_6
     tenths = int(round(target * 10))
     needed = idiv(F.col("calls_answered") * tenths + 999, F.lit(1000))
     codes = (
-        weekly.groupBy("contract_code").agg(F.sum("calls_answered").alias("calls_answered"), F.sum("calls_answered_60s").alias("calls_answered_60s"))
+        weekly.groupBy("contract_code").agg(*summed("calls_answered", "calls_answered_60s"))
         .where("calls_answered > 0")
         .withColumn("shortfall_calls", F.greatest(needed - F.col("calls_answered_60s"), F.lit(0)))
     )

@@ -29,6 +29,9 @@ from ..sources.tables import read_daily_returns, table_path
 from .model import NATIONAL_COLUMNS, WEEKLY_COLUMNS, clean_lines, national_model, weekly_model
 from .publish import TABLE_SCHEMAS
 
+#: Raised whenever the rules of the model change, so that tables built by older rules are built anew.
+MODEL_RULES = 1
+
 MARKER_SCHEMA = T.StructType([T.StructField("build", T.StringType())])
 
 
@@ -57,7 +60,7 @@ class ModelStore:
     def _folder(self) -> str:
         if self._build is None:
             version = input_version(self.spark, table_path(self.source_dir, "daily_returns"))
-            versioned = os.path.join(self.root, version)
+            versioned = os.path.join(self.root, f"rules-{MODEL_RULES}", version)
             self._build = self._complete_build(versioned) or self._make(versioned)
         return self._build
 
