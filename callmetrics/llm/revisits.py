@@ -55,7 +55,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     response, or the URL or time is null; or ``changed`` if the entity tags
     differ, or, where one has no tag, the modification times. Without a
     resolved response the last columns are null, but for the revisit's own
-    headers. Repeated revisits give repeated rows.
+    headers. Repeated revisits give repeated rows; repeated responses change
+    nothing. Other columns are ignored, and an empty table gives an empty result.
 
     A URL may hold any share of the records: they are cut into ranges of URL
     and time, each range is searched by itself, and the last response of a URL

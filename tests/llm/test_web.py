@@ -1,4 +1,5 @@
 import datetime
+import random
 
 from callmetrics.llm import revisits, url_rules
 
@@ -48,3 +49,19 @@ def test_revisits_against_a_scan(spark):
     assert {i: got[i].outcome for i in range(900, 906) if i in got} == {900: "no response", 902: "no response", 903: "no response", 904: "changed", 905: "resolved"}
     assert got[905].headers["x"] == "new" and got[905].response_id == 196
     assert revisits.resolve_revisits(df.where("false")).count() == 0
+
+
+def test_ties_and_repeated_records(spark):
+    """Made-up captures with few different times, ids that decide between equal ones, and repeated rows."""
+    pick = random.Random(6)
+    start = datetime.datetime(2024, 1, 1)
+    records = [(i, f"http://site.example/{pick.choice('aab')}", start + datetime.timedelta(days=pick.randrange(12)), pick.choice(["response", "revisit", "revisit", "metadata"]), 200, {}, str(i), "x") for i in range(300)]
+    records += records[:40]
+    schema = "record_id long, url string, fetched_at timestamp, kind string, status int, headers map<string,string>, payload_digest string, response_id string"
+    found = revisits.resolve_revisits(spark.createDataFrame(records, schema).repartition(6)).collect()
+
+    def before(r):
+        earlier = [x for x in records if x[3] == "response" and x[1] == r[1] and (x[2], x[0]) < (r[2], r[0])]
+        return max(earlier, key=lambda x: (x[2], x[0]), default=(None,))[0]
+
+    assert sorted((r.record_id, r.response_id or -1) for r in found) == sorted((r[0], before(r) if before(r) is not None else -1) for r in records if r[3] == "revisit")
