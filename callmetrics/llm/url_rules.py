@@ -95,8 +95,10 @@ def judge(urls: DataFrame, rules: DataFrame, url_column: str = "url", default: s
         .groupBy("__host", "__path")
         .agg(F.max("found").alias("__found"))
     )
+    # URLs without a host fit no rule; in the join they would all meet under one key.
+    without_host = parts.where(F.coalesce("__host", F.lit("")) == "").join(best.where("false"), ["__host", "__path"], "left")
     return (
-        parts.join(best, ["__host", "__path"], "left")
+        parts.where(F.col("__host") != "").join(best, ["__host", "__path"], "left").unionByName(without_host)
         .withColumns({
             "host": F.col("__host"),
             "path": F.col("__path"),
@@ -109,6 +111,7 @@ def judge(urls: DataFrame, rules: DataFrame, url_column: str = "url", default: s
 
 def judge_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every page's host and path, the site rule that fits it and the verdict."""
-    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    rows = [F.struct(*(F.lit(x).alias(c) for x, c in zip(rule, ("host", "path", "verdict"), strict=True))) for rule in SITE_RULES]
+    rules = spark.range(1).select(F.inline(F.array(*rows)))
     pages = read_table(spark, source_dir, "pages").select("page_id", "url")
     return judge(pages, rules).select("page_id", "host", "path", "rule", "verdict")

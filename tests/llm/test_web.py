@@ -31,6 +31,13 @@ def test_rules_against_plain_matching(spark):
     assert url_rules.judge(df.where("false"), rules).count() == 0
 
 
+def test_site_rules(spark, scratch):
+    urls = ["http://a.org/x", "https://www.example.org/es/1", "http://example.org/en/12", "http://b.com/de/", "http://b.com/en/", None]  # made up
+    spark.createDataFrame([*enumerate(urls)], "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    got = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge_pages(spark, scratch).collect()}
+    assert got == {0: ("org/", "allow"), 1: ("example.org/es/", "block"), 2: ("example.org/en/1", "block"), 3: ("com/de/", "block"), 4: (None, "allow"), 5: (None, "allow")}
+
+
 def test_revisits_against_a_scan(spark):
     """Made-up captures; one address holds most of them."""
     day = lambda n: datetime.datetime(2024, 1, 1) + datetime.timedelta(days=n)
