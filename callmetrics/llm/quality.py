@@ -1,20 +1,19 @@
 """Score the quality of texts by their labelled neighbours.
 
-A text is described by the shapes of its words: how letters, capitals, digits
-and signs follow one another, and how frequently a word repeats the one before
+A text is described by its character trigrams, which tell language from random
+letters, signs and capitals, and by how frequently a word repeats the one before
 it. Latent-semantic analysis of labelled documents reduces these counts to a
 short vector. The labelled vectors go to all tasks; each document is compared
 with every one of them, in blocks, and their labels are averaged with weights
-that fall with the distance.
+that grow with the similarity.
 """
 
 from __future__ import annotations
 
 import operator
-import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -25,49 +24,46 @@ from pyspark.sql import functions as F
 from callmetrics.llm.labelled import held_out, labelled_sample
 from callmetrics.llm.storage import read_table
 
-#: Labelled documents used, at most: 8,192 vectors of 16 numbers are half a megabyte.
+#: Labelled documents used, at most: 8,192 vectors of 32 numbers are a megabyte.
 LABELLED = 8192
-TERMS, DIMENSIONS = 1024, 16
-#: How fast a neighbour's weight falls with its distance, and the weight of the mean label.
-SHARPNESS, PRIOR = 50.0, 1e-3
-#: Documents compared with all neighbours at once, and words that a task remembers.
-BLOCK, KNOWN_WORDS = 256, 250_000
+#: Trigrams are counted by a hash of as many bits; the last term counts repeated words.
+TERM_BITS, DIMENSIONS = 11, 32
+TERMS = 1 << TERM_BITS
+#: A repeated word counts as much as so many trigrams.
+REPEATED_WEIGHT = 3
+#: How fast a neighbour's weight falls behind that of the nearest, and the weight of the mean label.
+SHARPNESS, PRIOR = 80.0, 1e-3
+#: Documents compared with all neighbours at once, and characters counted at once.
+BLOCK, PIECE = 256, 1_000_000
 KEEP = 0.3
 
-EMPTY, REPEATED = TERMS - 1, TERMS - 2
-PATTERNS = ((re.compile(r"[^\W\d_]+"), lambda m: _letters(m[0])), (re.compile(r"\d+"), "0"), (re.compile(r"(.)\1+"), r"\1"))
 
+def trigram_terms(text: str) -> np.ndarray:
+    """The term of every three consecutive characters."""
+    a = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+    mixed = a[:-2] * np.uint32(0x9E3779B1) + a[1:-1] * np.uint32(0x85EBCA77) + a[2:] * np.uint32(0xC2B2AE3D)
+    mixed ^= mixed >> np.uint32(15)
+    return mixed * np.uint32(0x2C1B3C6D) >> np.uint32(32 - TERM_BITS)
 
-def _letters(word: str) -> str:
-    return "a" if word.islower() else "A" if word.isupper() else "Aa"
 
-
-class Shapes(dict):
-    """The term of each word, computed once."""
-
-    def __missing__(self, word: str) -> int:
-        shape = word
-        for pattern, new in PATTERNS:
-            shape = pattern.sub(new, shape)
-        self[word] = term = zlib.crc32(shape[:8].encode()) % REPEATED if word else EMPTY
-        return term
-
-
-def term_counts(texts: list[str | None], shapes: Shapes) -> np.ndarray:
+def term_counts(texts: list[str | None]) -> np.ndarray:
     """A row of term counts for each text; null is empty."""
-    if len(shapes) > KNOWN_WORDS:
-        shapes.clear()
     out = np.zeros((len(texts), TERMS), dtype=np.float32)
     for row, text in zip(out, texts, strict=True):
         if text:
-            words = text.replace("\n", " \n ").split(" ")
-            terms = np.fromiter(map(shapes.__getitem__, words), dtype=np.int64, count=len(words))
-            again = np.fromiter(map(operator.eq, words, words[1:]), dtype=bool, count=len(words) - 1)
-            terms[1:][again & (terms[1:] != EMPTY)] = REPEATED
-            row += np.bincount(terms, minlength=TERMS)
+            spaced = f" {text} "
+            for at in range(0, len(text), PIECE):
+                row += np.bincount(trigram_terms(spaced[at : at + PIECE + 2]), minlength=TERMS)
+            words = text.split()
+            row[-1] = REPEATED_WEIGHT * sum(map(operator.eq, words, islice(words, 1, None)))
     return out
 
 
+def shares(counts: np.ndarray) -> np.ndarray:
+    """Square roots of the terms' shares, so that frequent ones don't hide the others."""
+    return np.sqrt(counts / np.maximum(1, counts.sum(axis=1, keepdims=True)))
+
+
 @dataclass
 class Neighbours:
     """Labelled vectors with the projection that made them."""
@@ -78,9 +74,9 @@ class Neighbours:
 
     @classmethod
     def fit(cls, counts: np.ndarray, labels: np.ndarray) -> Neighbours:
-        weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.3
-        shares = np.sqrt(counts / np.maximum(1, counts.sum(axis=1, keepdims=True))) * weights
-        _, directions = np.linalg.eigh(shares.T @ shares)
+        weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.3).astype(np.float32)
+        weighted = shares(counts) * weights
+        _, directions = np.linalg.eigh((weighted.T @ weighted).astype(np.float64))
         projection = (weights[:, None] * directions[:, ::-1][:, :DIMENSIONS]).astype(np.float32)
         model = cls(projection, np.empty((0, DIMENSIONS)), labels.astype(np.float32))
         model.vectors = model.embed(counts)
@@ -88,14 +84,15 @@ class Neighbours:
 
     def embed(self, counts: np.ndarray) -> np.ndarray:
         """Unit vectors; zero for an empty text."""
-        vectors = np.sqrt(counts / np.maximum(1, counts.sum(axis=1, keepdims=True))) @ self.projection
+        vectors = shares(counts) @ self.projection
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
     def scores(self, counts: np.ndarray) -> np.ndarray:
         """The weighted mean label of all neighbours: 0.5 without any, and their plain mean for an empty text."""
         if not len(self.labels):
             return np.full(len(counts), 0.5)
-        weights = np.exp(SHARPNESS * (self.embed(counts) @ self.vectors.T - 1))
+        cosines = self.embed(counts) @ self.vectors.T
+        weights = np.exp(SHARPNESS * (cosines - cosines.max(axis=1, keepdims=True)))
         return (weights @ self.labels + PRIOR * self.labels.mean()) / (weights.sum(axis=1) + PRIOR)
 
 
@@ -103,9 +100,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", rows
     """Neighbours from at most ``rows`` labelled documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shapes = Shapes()
         for batch in batches:
-            counts = term_counts(batch.column(0).to_pylist(), shapes)
+            counts = term_counts(batch.column(0).to_pylist())
             yield pa.RecordBatch.from_arrays([pa.array([c.tobytes() for c in counts], pa.binary()), batch.column(1)], ["counts", "label"])
 
     found = labelled_sample(docs, labels, label, rows).mapInArrow(count, "counts binary, label int").toArrow().sort_by("counts")
@@ -121,10 +117,9 @@ def score_quality(docs: DataFrame, model: Neighbours) -> DataFrame:
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        shapes = Shapes()
         for batch in texts:
             values = [t if isinstance(t, str) else None for t in batch]
-            parts = [sent.value.scores(term_counts(values[i : i + BLOCK], shapes)) for i in range(0, len(values), BLOCK)]
+            parts = [sent.value.scores(term_counts(values[i : i + BLOCK])) for i in range(0, len(values), BLOCK)]
             yield pd.Series(np.concatenate(parts) if parts else [], dtype="float64")
 
     return docs.withColumn("quality_score", F.least(F.greatest(score("text"), F.lit(0.0)), F.lit(1.0)))

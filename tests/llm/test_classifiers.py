@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from callmetrics.llm import quality, toxicity
@@ -27,3 +29,21 @@ def test_odd_rows_and_no_labels(spark, docs, no_docs, texts, module):
         empty = {r[column] for r in rows if not r.text}
         assert len(empty) == 1
         assert score(no_docs, model).count() == 0
+
+
+def test_quality_tells_language_from_random_letters(spark):
+    # Both kinds are made up for the test, with the same capitals, word lengths and full stops.
+    rng = random.Random(7)
+    words = "the river runs past an old mill where people once ground their corn and sold bread to every village nearby".split()
+    letters = "abcdefghijklmnopqrstuvwxyz"
+
+    def sentence(noise: bool) -> str:
+        chosen = rng.choices(words, k=40)
+        return " ".join("".join(rng.choices(letters, k=len(w))) if noise else w for w in chosen).capitalize() + "."
+
+    rows = [(i, sentence(noise=i % 2 == 1)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.where("doc_id < 100").selectExpr("doc_id", "int(doc_id % 2 = 0) as quality")
+    scored = quality.score_quality(docs.where("doc_id >= 100"), quality.fit_quality(docs, labels)).collect()
+    assert len(scored) == 100
+    assert all((r.quality_score > 0.5) == (r.doc_id % 2 == 0) for r in scored)
