@@ -27,6 +27,8 @@ MATCH_WORDS, COVERAGE = 5, 0.8
 #: Characters of benchmark text compared in one pass over the documents: this bounds what each task is sent.
 BLOCK_CHARACTERS = 16_000_000
 KNOWN_WORDS = 250_000
+#: Shared runs of words looked at together; a repetitive text shares very many with a repetitive item.
+SEEDS = 1_000_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 SIGNS = re.compile(r"[\W_]+")
 
@@ -60,21 +62,35 @@ def _hashes(words: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
-def tile(doc_at: np.ndarray, item_at: np.ndarray, length: int) -> list[tuple[int, int, int]]:
-    """Tiles (place in the document, place in the item, words) from the places
-    where runs of ``length`` words agree: the longest match first, ties to the
-    earlier place in the item, then in the document."""
+def matches(item: np.ndarray, doc_at: np.ndarray, item_at: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Maximal matches from shorter ones: those that go on where another of the
+    same item and distance starts, or starts its next word, become one. Columns
+    are item, place in the document, place in the item and words."""
+    order = np.lexsort((doc_at, doc_at - item_at, item))
+    item, doc_at, item_at, words = item[order], doc_at[order], item_at[order], words[order]
+    same = (np.diff(item) == 0) & (np.diff(doc_at - item_at) == 0) & (doc_at[1:] <= (doc_at + words)[:-1])
+    starts = np.flatnonzero(np.r_[True, ~same])
+    last = np.r_[starts[1:], len(doc_at)] - 1
+    return np.stack([item[starts], doc_at[starts], item_at[starts], doc_at[last] + words[last] - doc_at[starts]], axis=1)
+
+
+def tile(doc_at: np.ndarray, item_at: np.ndarray, words: np.ndarray, least: int) -> list[tuple[int, int, int]]:
+    """Tiles (place in the document, place in the item, words) from maximal
+    matches: the longest first, ties to the earlier place in the item, then in
+    the document. What a tile leaves of other matches stays if it has ``least`` words."""
     tiles = []
     while len(doc_at):
-        order = np.lexsort((doc_at, doc_at - item_at))
-        doc_at, item_at = doc_at[order], item_at[order]
-        starts = np.flatnonzero(np.r_[True, (np.diff(doc_at) != 1) | (np.diff(item_at) != 1)])
-        lengths = np.diff(np.r_[starts, len(doc_at)]) + length - 1
-        best = np.lexsort((doc_at[starts], item_at[starts], -lengths))[0]
-        d, i, n = int(doc_at[starts[best]]), int(item_at[starts[best]]), int(lengths[best])
+        longest = np.flatnonzero(words == words.max())
+        best = longest[np.lexsort((doc_at[longest], item_at[longest]))[0]]
+        d, i, n = int(doc_at[best]), int(item_at[best]), int(words[best])
         tiles.append((d, i, n))
-        free = ((doc_at + length <= d) | (doc_at >= d + n)) & ((item_at + length <= i) | (item_at >= i + n))
-        doc_at, item_at = doc_at[free], item_at[free]
+        # A tile covers up to two stretches of a match: one in the document and one in the item.
+        first, second = np.minimum(d - doc_at, i - item_at), np.maximum(d - doc_at, i - item_at)
+        starts = np.clip(np.concatenate([np.zeros_like(first), first + n, second + n]), 0, np.tile(words, 3))
+        ends = np.clip(np.concatenate([first, second, words]), 0, np.tile(words, 3))
+        left = np.flatnonzero(ends - starts >= least)
+        whole = left % len(words)
+        doc_at, item_at, words = doc_at[whole] + starts[left], item_at[whole] + starts[left], (ends - starts)[left]
     return tiles
 
 
@@ -87,6 +103,8 @@ class Benchmark:
     items: list[np.ndarray]
     numbers: dict[str, int]
     runs: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    words: np.ndarray
+    starts: np.ndarray
 
     @classmethod
     def of(cls, ids: list[int | None], texts: list[str | None]) -> Benchmark:
@@ -101,35 +119,51 @@ class Benchmark:
             place = np.concatenate([np.arange(len(h)) for _, h in own])
             order = np.argsort(hashes, kind="stable")
             runs[length] = hashes[order], item[order], place[order]
-        return cls(ids, items, numbers, runs)
+        starts = np.cumsum([0, *map(len, items)])
+        return cls(ids, items, numbers, runs, np.concatenate([*items, np.empty(0, dtype=np.int64)]), starts)
+
+    def matches_in(self, words: np.ndarray, length: int) -> np.ndarray:
+        """Maximal matches of ``words`` with all items, found in stretches so that few seeds are held at once."""
+        hashes, item, place = self.runs[length]
+        unknown = np.r_[0, np.cumsum(words == 0)]
+        at = np.flatnonzero(unknown[length:] == unknown[: len(unknown) - length]) if len(words) >= length else words[:0]
+        own = _hashes(words, length)[at] if len(at) else np.empty(0, dtype=np.uint64)
+        low = np.searchsorted(hashes, own, "left")
+        counts = np.searchsorted(hashes, own, "right") - low
+        known = counts > 0
+        at, low, counts = at[known], low[known], counts[known]
+        total = np.cumsum(counts)
+        found = [np.empty((0, 4), dtype=np.int64)]
+        start = 0
+        while start < len(at):
+            before = total[start] - counts[start]
+            end = max(start + 1, int(np.searchsorted(total, before + SEEDS, "right")))
+            some = counts[start:end]
+            seed = np.repeat(low[start:end] - (total[start:end] - some - before), some) + np.arange(some.sum())
+            doc_at, items, item_at = np.repeat(at[start:end], some), item[seed], place[seed]
+            text_at = self.starts[items] + item_at
+            same = np.ones(len(seed), dtype=bool)
+            for k in range(length):
+                same &= words[doc_at + k] == self.words[text_at + k]
+            if same.any():
+                found.append(matches(items[same], doc_at[same], item_at[same], np.full(same.sum(), length)))
+            start = end
+        whole = np.concatenate(found)
+        return matches(*whole.T) if len(found) > 2 else whole
 
     def found_in(self, words: np.ndarray, least: float) -> Iterator[tuple[int, float, list[tuple[int, int, int]]]]:
         """Items of which ``words`` hold at least the share ``least``: number, share and tiles."""
-        for length, (hashes, item, place) in self.runs.items():
-            unknown = np.r_[0, np.cumsum(words == 0)]
-            at = np.flatnonzero(unknown[length:] == unknown[: len(unknown) - length]) if len(words) >= length else words[:0]
-            own = _hashes(words, length)[at] if len(at) else np.empty(0, dtype=np.uint64)
-            low = np.searchsorted(hashes, own, "left")
-            counts = np.searchsorted(hashes, own, "right") - low
-            if not counts.any():
-                continue
-            ends = np.cumsum(counts)
-            seed = np.repeat(low - ends + counts, counts) + np.arange(ends[-1])
-            doc_at, items, item_at = np.repeat(at, counts), item[seed], place[seed]
-            order = np.argsort(items, kind="stable")
-            for group in np.split(order, np.flatnonzero(np.diff(items[order])) + 1):
-                i = int(items[group[0]])
-                text = self.items[i]
-                d, j = doc_at[group], item_at[group]
-                same = np.all([words[d + k] == text[j + k] for k in range(length)], axis=0)
-                d, j = d[same], j[same]
-                reach = np.zeros(len(text) + 1, dtype=np.int64)
-                np.add.at(reach, j, 1)
-                np.add.at(reach, j + length, -1)
-                if (np.cumsum(reach)[:-1] > 0).sum() < least * len(text):
+        for length in self.runs:
+            found = self.matches_in(words, length)
+            for group in np.split(found, np.flatnonzero(np.diff(found[:, 0])) + 1) if len(found) else []:
+                i, (_, doc_at, item_at, size) = int(group[0, 0]), group.T
+                reach = np.zeros(len(self.items[i]) + 1, dtype=np.int64)
+                np.add.at(reach, item_at, 1)
+                np.add.at(reach, item_at + size, -1)
+                if (np.cumsum(reach)[:-1] > 0).sum() < least * len(self.items[i]):
                     continue
-                tiles = tile(d, j, length)
-                share = sum(n for _, _, n in tiles) / len(text)
+                tiles = tile(doc_at, item_at, size, length)
+                share = sum(n for _, _, n in tiles) / len(self.items[i])
                 if share >= least:
                     yield i, share, tiles
 
