@@ -19,8 +19,8 @@ def test_nearest_vectors_against_all_products(spark):
     for q in (i for i in whole if i % 10 == 0):
         scores = sorted((-max(-limit + 1, min(limit, sum(a * b for a, b in zip(whole[q], v, strict=True)))), i) for i, v in whole.items() if i != q and len(v) == len(whole[q]))
         expected |= {(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:7], 1)}
-    for block in (1000, 2):
-        got = vector_search.search(df, F.col("vec_id") % 10 == 0, k=7, block_queries=block)
+    for block, shard in ((1000, 1000), (2, 9)):
+        got = vector_search.search(df, F.col("vec_id") % 10 == 0, k=7, block_queries=block, shard_rows=shard)
         assert {tuple(r) for r in got.collect()} == expected
     assert vector_search.search(df.where("false"), F.lit(True)).count() == 0
 
