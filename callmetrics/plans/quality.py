@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import ALL_COUNTS
-from ..functions import clean_label, lag_days, strip_space
+from ..functions import clean_label, lag_days, strip_space, week_ending
 from ..operators.joins import anti_join
 from ..operators.windows import series_gaps
 from .model import dedupe_lines, valid_count
@@ -229,7 +229,8 @@ def quarantine_invalid_returns(returns: DataFrame) -> DataFrame:
     """Each distinct line with each validation reason that applies to it.
     Blank-code lines are kept out of the model; lines with the other reasons
     stay in it (negative counts read as null)."""
-    lines = dedupe_lines(returns.select("line_id", "contract_code", "date", "source_file", *ALL_COUNTS))
+    columns = ["line_id", "contract_code", "date", week_ending("date").alias("week_ending"), "source_file", *ALL_COUNTS]
+    lines = dedupe_lines(returns.select(*columns))
     code = clean_label("contract_code")
     c = {k: valid_count(F.col(k)) for k in ("calls_received", "calls_answered", "calls_answered_60s")}
     checks = [

@@ -107,10 +107,9 @@ def publish_releases(spark: SparkSession, returns: DataFrame, lines: DataFrame,
         row_versions(lines).write.parquet(versions_at)
         versions = spark.read.parquet(versions_at)
         data = f"releases-{uuid.uuid4().hex}"
-        dates = F.array(*[F.lit(r["release_date"]) for r in pending.collect()])  # one a month
-        valid = F.filter(dates, lambda d: (d >= F.col("release_date")) & (F.col("next_date").isNull() | (d < F.col("next_date"))))
-        rows = versions.select(*WEEKLY_COLUMNS, F.explode(valid).alias("release_date"))
-        rows.hint("rebalance", "release_date").write.partitionBy("release_date").parquet(f"{root}/{data}")
+        for (date,) in pending.collect():  # one a month, each copied from the versions without a shuffle
+            valid = (F.col("release_date") <= F.lit(date)) & (F.col("next_date").isNull() | (F.col("next_date") > F.lit(date)))
+            versions.where(valid).select(*WEEKLY_COLUMNS).write.parquet(f"{root}/{data}/release_date={date}")
         changes = versions.groupBy("release_date").agg(
             F.count_if("is_new").alias("new_rows"), F.count_if("is_changed").alias("changed_rows"), F.sum("calls_added").alias("calls_added")
         )
