@@ -49,3 +49,9 @@ def test_workbook_cells_are_shuffled_once(spark, data_root):
     text = plan_text(jobs.unpivot_sheet(spark, f"{data_root}/sf0.001"))
     # Once by column and once by row, so that no task holds a whole sheet, and the column headers.
     assert text.count("Exchange hashpartitioning(") == 3
+
+
+def test_return_lines_are_shuffled_once(spark, data_root):
+    text = plan_text(jobs.Inputs(spark, f"{data_root}/sf0.001", use_store=False).weekly)
+    # Copies of a line meet where the provider week is summed.
+    assert text.count("Exchange hashpartitioning(") == 1
